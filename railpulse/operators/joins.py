@@ -1,0 +1,24 @@
+"""Joins against dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor.  Stops and trips
+# tables are far below this; a larger table falls back to a shuffled join.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of the (small, static) dimension.  On a
+    streaming DataFrame no check is possible and the dimension is returned unchanged, so the
+    planner and adaptive execution decide.
+    """
+    if dim.isStreaming:
+        return dim
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
