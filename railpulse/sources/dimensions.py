@@ -6,7 +6,7 @@ multiply rows.  Names keep their exact text; a null name reads as ``''``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.columns import blank_to_empty
@@ -29,10 +29,16 @@ def require_columns(df: DataFrame, columns: list[str], what: str) -> None:
 
 
 def _file_order(df: DataFrame, name: str) -> DataFrame:
-    # Keep the order of the file: its path, then the row's position inside it.
-    return df.withColumn(name, F.struct(
-        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id()))
+    """Number the rows in file order: by file path, then position inside the file.
+
+    For one file the number is the file line (the header is line 1).  A schedule file is
+    small and static (one row per stop or trip of a network), so the numbering sorts it in
+    one task; the feed and post tables never pass through here.
+    """
+    order = Window.orderBy(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
+                           F.col("_mono"))
+    return df.withColumn("_mono", F.monotonically_increasing_id()) \
+        .withColumn(name, (F.row_number().over(order) + 1).cast("long")).drop("_mono")
 
 
 def read_stops_csv(spark: SparkSession, path: str) -> DataFrame:
