@@ -316,3 +316,75 @@ def landing_lag_of(snaps: DataFrame, late_after_seconds: int = 1800) -> DataFram
 def landing_lag_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor late-arriving poll files per feed and day."""
     return landing_lag_of(snapshots(spark, data_dir).drop("content"))
+
+
+# ---- reference SQL ------------------------------------------------------------------------
+# Plain SQL statements of what some jobs compute, over views named after the tables; tests
+# run them on an embedded SQL engine and compare with the Spark jobs.
+
+CURRENT_STOPS_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY stop_id ORDER BY line_no DESC) AS pick
+    FROM stops_file
+)
+SELECT stop_id,
+       coalesce(stop_name, '') AS stop_name,
+       coalesce(location_type, '') AS location_type,
+       coalesce(parent_station, '') AS parent_station,
+       try_cast(stop_lat AS DOUBLE) AS stop_lat,
+       try_cast(stop_lon AS DOUBLE) AS stop_lon
+FROM ranked WHERE pick = 1
+"""
+
+CURRENT_TRIPS_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY row_pos DESC) AS pick
+    FROM trips_file
+)
+SELECT trip_id, route_id, service_id, direction_id, coalesce(trip_headsign, '') AS headsign
+FROM ranked WHERE pick = 1
+"""
+
+LANDING_LAG_SQL = """
+WITH files AS (
+    SELECT regexp_extract(path, 'gtfs-rt/([^/]+)/', 1) AS feed,
+           make_timestamp(CAST(regexp_extract(path, '([0-9]+)\\.pb$', 1) AS BIGINT) * 1000) AS event_time,
+           CAST(modification_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed,
+           contains(path, '/retry/') AS is_retry
+    FROM feed_snapshots
+), lags AS (
+    SELECT *, (epoch_us(landed) - epoch_us(event_time)) / 1e6 AS lag_s FROM files
+)
+SELECT feed, CAST(event_time AS DATE) AS day, count(*) AS files,
+       avg(lag_s) AS mean_lag_s, max(lag_s) AS max_lag_s,
+       count(*) FILTER (WHERE lag_s > 1800) AS late_files,
+       count(*) FILTER (WHERE is_retry) AS retry_files
+FROM lags GROUP BY feed, CAST(event_time AS DATE)
+"""
+
+STALE_SNAPSHOTS_SQL = """
+WITH polls AS (
+    SELECT path, regexp_extract(path, 'gtfs-rt/([^/]+)/', 1) AS feed,
+           make_timestamp(CAST(regexp_extract(path, '([0-9]+)\\.pb$', 1) AS BIGINT) * 1000) AS event_time,
+           content
+    FROM feed_snapshots WHERE NOT contains(path, '/retry/')
+), linked AS (
+    SELECT *,
+           lag(content) OVER (PARTITION BY feed ORDER BY event_time) AS previous_content,
+           lag(event_time) OVER (PARTITION BY feed ORDER BY event_time) AS previous_event_time
+    FROM polls
+), marked AS (
+    SELECT *,
+           CASE WHEN octet_length(content) > 0 AND content = previous_content THEN 0 ELSE 1 END AS starts_run
+    FROM linked
+), runs AS (
+    SELECT *, sum(starts_run) OVER (PARTITION BY feed ORDER BY event_time
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+    FROM marked
+), numbered AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY feed, run_id ORDER BY event_time) AS INTEGER) AS run_length
+    FROM runs
+)
+SELECT path, feed, event_time, previous_event_time, run_length
+FROM numbered WHERE starts_run = 0
+"""

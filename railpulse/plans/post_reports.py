@@ -172,3 +172,68 @@ def distinct_posters_approx(spark: SparkSession, data_dir: str, lg_k: int = 14)
     return archive.groupBy(F.date_trunc("hour", "created_at").alias("hour")).agg(
         F.count_distinct("id").alias("posts"),
         F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_k)).alias("authors"))
+
+
+# ---- reference SQL ------------------------------------------------------------------------
+# Plain SQL statements of what some jobs compute (default rules), over views named after the
+# tables; tests run them on an embedded SQL engine and compare with the Spark jobs.  A term
+# is a whole token when no letter, digit or underscore touches it on either side, and an @
+# or # sign counts only when no such character comes right before it.
+
+_MATCHED_POSTS_CTE = """
+WITH posts AS (
+    SELECT DISTINCT ON (id) id, author_id, conversation_id,
+           CAST(created_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at, text, lower(text) AS low
+    FROM post_archive
+), flags AS (
+    SELECT *,
+        coalesce(regexp_matches(low, '(^|[^\\p{L}\\p{N}_])@marrowickrail($|[^\\p{L}\\p{N}_])'), false) AS r1,
+        coalesce(regexp_matches(low, '(^|[^\\p{L}\\p{N}_])#marrowickrail($|[^\\p{L}\\p{N}_])'), false) AS r2,
+        coalesce(regexp_matches(low, '(^|[^\\p{L}\\p{N}_])mrr($|[^\\p{L}\\p{N}_])')
+                 AND regexp_matches(low, '(^|[^\\p{L}\\p{N}_])delay($|[^\\p{L}\\p{N}_])'), false) AS r3,
+        coalesce(regexp_matches(low, '(^|[^\\p{L}\\p{N}_])marrowickrail($|[^\\p{L}\\p{N}_])')
+                 AND regexp_matches(low, '(^|[^\\p{L}\\p{N}_])delay($|[^\\p{L}\\p{N}_])'), false) AS r4
+    FROM posts
+), matched AS (
+    SELECT *, r1 OR r2 OR r3 OR r4 AS any_rule FROM flags
+)
+"""
+
+MENTION_POSTS_SQL = _MATCHED_POSTS_CTE + "SELECT id, created_at, text FROM matched WHERE r1"
+
+HASHTAG_POSTS_SQL = _MATCHED_POSTS_CTE + "SELECT id, created_at, text FROM matched WHERE r2"
+
+KEYWORD_POSTS_SQL = _MATCHED_POSTS_CTE + "SELECT id, created_at, text FROM matched WHERE r3"
+
+RULE_MATCHES_SQL = _MATCHED_POSTS_CTE + """
+SELECT id, author_id, created_at,
+       CAST(list_filter([CASE WHEN r1 THEN 1 END, CASE WHEN r2 THEN 2 END,
+                         CASE WHEN r3 THEN 3 END, CASE WHEN r4 THEN 4 END], lambda x: x IS NOT NULL) AS INTEGER[])
+           AS rules
+FROM matched WHERE any_rule
+"""
+
+POST_TABLE_SQL = _MATCHED_POSTS_CTE + """
+SELECT id AS tweet_id, created_at AS created_date, text AS tweet_text FROM matched WHERE any_rule
+"""
+
+TOP_POSTERS_PER_DAY_SQL = _MATCHED_POSTS_CTE + """
+, daily AS (
+    SELECT CAST(created_at AS DATE) AS day, author_id, count(*) AS posts
+    FROM matched WHERE any_rule AND created_at IS NOT NULL
+    GROUP BY CAST(created_at AS DATE), author_id
+), ranked AS (
+    SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY posts DESC, author_id) AS INTEGER) AS rank,
+           author_id, posts
+    FROM daily
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+MATCHED_THREADS_SQL = _MATCHED_POSTS_CTE + """
+SELECT conversation_id, count(*) AS posts, count(*) FILTER (WHERE any_rule) AS matching,
+       count(DISTINCT author_id) AS authors, min(created_at) AS first_at, max(created_at) AS last_at
+FROM matched
+GROUP BY conversation_id
+HAVING count(*) FILTER (WHERE any_rule) > 0
+"""

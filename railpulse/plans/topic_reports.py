@@ -291,3 +291,116 @@ def post_avro_convert(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
         "tweet_id", "created_date", "tweet_text")
     write_avro(good, out_dir)
     return read_avro(spark, out_dir)
+
+
+# ---- reference SQL ------------------------------------------------------------------------
+# Plain SQL statements of what some jobs compute, over views named after the tables; tests
+# run them on an embedded SQL engine and compare with the Spark jobs.
+
+# The typed observation records: each (partition, offset) once, JSON objects only.
+_OBSERVATION_RECORDS_CTE = """
+WITH records AS (
+    SELECT DISTINCT ON (partition, "offset") partition, "offset", key, value, "timestamp"
+    FROM delay_topic
+), texts AS (
+    SELECT partition, "offset", CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_time,
+           CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS id,
+           CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS raw
+    FROM records
+), valid AS (
+    SELECT *, CASE WHEN json_valid(raw) THEN raw END AS v FROM texts
+), typed AS (
+    SELECT partition, "offset", event_time, id, coalesce(json_type(v) = 'OBJECT', false) AS ok, v
+    FROM valid
+), observations AS (
+    SELECT partition, "offset", event_time, id,
+           CASE WHEN ok THEN json_extract_string(v, '$.trip_id') END AS trip_id,
+           CASE WHEN ok AND json_type(v, '$.delay') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(v, '$.delay') AS BIGINT) END AS delay,
+           CASE WHEN ok THEN json_extract_string(v, '$.stop_name') END AS stop_name,
+           CASE WHEN ok THEN json_extract_string(v, '$.headsign') END AS headsign,
+           NOT ok AS bad
+    FROM typed
+)
+"""
+
+OBSERVATION_RECORDS_SQL = _OBSERVATION_RECORDS_CTE + """
+SELECT partition, "offset", event_time, id, trip_id, delay, stop_name, headsign, bad FROM observations
+"""
+
+HOURLY_LINE_DELAY_SQL = _OBSERVATION_RECORDS_CTE + """
+SELECT headsign, date_trunc('hour', event_time) AS hour, avg(delay) AS delay,
+       min(delay) AS min_delay, max(delay) AS max_delay, count(*) AS records,
+       count(DISTINCT trip_id) AS trips
+FROM observations
+WHERE NOT bad AND headsign IS NOT NULL AND delay IS NOT NULL
+GROUP BY headsign, date_trunc('hour', event_time)
+"""
+
+TOP_DELAYS_PER_LINE_SQL = _OBSERVATION_RECORDS_CTE + """
+, ranked AS (
+    SELECT headsign, CAST(event_time AS DATE) AS day,
+           CAST(row_number() OVER (PARTITION BY headsign, CAST(event_time AS DATE)
+                                   ORDER BY delay DESC, event_time, partition, "offset") AS INTEGER) AS rank,
+           delay, id, trip_id, event_time AS "timestamp"
+    FROM observations
+    WHERE NOT bad AND headsign IS NOT NULL AND delay IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+COLLAPSED_RECORDS_SQL = """
+WITH records AS (
+    SELECT DISTINCT ON (partition, "offset") partition, "offset", key, value, "timestamp"
+    FROM delay_topic
+), grouped AS (
+    SELECT *, row_number() OVER (PARTITION BY key, value, "timestamp" ORDER BY partition, "offset") AS pick,
+           count(*) OVER (PARTITION BY key, value, "timestamp") AS copies
+    FROM records
+)
+SELECT partition, "offset", key, value, CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP) AS "timestamp", copies
+FROM grouped WHERE pick = 1
+"""
+
+# The good post records: each (partition, offset) once, a plain decimal key, a JSON object.
+_POST_RECORDS_CTE = """
+WITH records AS (
+    SELECT DISTINCT ON (partition, "offset") partition, "offset", key, value, "timestamp"
+    FROM post_topic
+), texts AS (
+    SELECT partition, "offset", CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_time,
+           CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS k,
+           CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS raw
+    FROM records
+), texts_valid AS (
+    SELECT *, CASE WHEN json_valid(raw) THEN raw END AS v FROM texts
+), posts AS (
+    SELECT partition, "offset", event_time,
+           try_cast(k AS BIGINT) AS tweet_id,
+           CAST(try_cast(json_extract_string(v, '$.CREATED_DATE') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+               AS created_date,
+           json_extract_string(v, '$.TWEET_TEXT') AS tweet_text
+    FROM texts_valid
+    WHERE regexp_full_match(coalesce(k, ''), '-?[0-9]+') AND try_cast(k AS BIGINT) IS NOT NULL
+      AND coalesce(json_type(v) = 'OBJECT', false)
+)
+"""
+
+POST_VERSIONS_SQL = _POST_RECORDS_CTE + """
+, versions AS (
+    SELECT tweet_id, count(*) AS versions
+    FROM (SELECT DISTINCT tweet_id, created_date, tweet_text FROM posts) GROUP BY tweet_id
+)
+SELECT p.tweet_id, count(*) AS records, any_value(v.versions) AS versions,
+       min(event_time) AS first_seen, max(event_time) AS last_seen, any_value(v.versions) > 1 AS text_changed
+FROM posts p JOIN versions v USING (tweet_id)
+GROUP BY p.tweet_id
+"""
+
+CURRENT_POSTS_SQL = _POST_RECORDS_CTE + """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY event_time DESC, "offset" DESC) AS pick
+    FROM posts
+)
+SELECT tweet_id, created_date, tweet_text FROM ranked WHERE pick = 1
+"""
