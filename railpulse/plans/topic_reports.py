@@ -404,3 +404,56 @@ CURRENT_POSTS_SQL = _POST_RECORDS_CTE + """
 )
 SELECT tweet_id, created_date, tweet_text FROM ranked WHERE pick = 1
 """
+
+# Each good record with a headsign, once per window it falls in, flagged by the grace rule:
+# the partition's stream time is the largest timestamp at offsets up to the record's own.
+_WINDOWED_RECORDS_CTE = _OBSERVATION_RECORDS_CTE + """
+, timed AS (
+    SELECT *, max(event_time) OVER (PARTITION BY partition ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_time
+    FROM observations
+), hopped AS (
+    SELECT *, make_timestamp((epoch_us(event_time) // 900000000) * 900000000
+                             - unnest([0, 1, 2, 3]) * CAST(900000000 AS BIGINT)) AS window_start
+    FROM timed WHERE NOT bad AND headsign IS NOT NULL
+), windowed AS (
+    SELECT *, window_start + INTERVAL 1 HOUR AS window_end,
+           stream_time < window_start + INTERVAL 90 MINUTE AS accepted
+    FROM hopped
+), line_delays AS (
+    SELECT headsign, [headsign] AS headsign_col, avg(delay) AS delay, window_start,
+           window_start + INTERVAL 1 HOUR AS window_end, max(event_time) AS window_emit
+    FROM windowed WHERE accepted
+    GROUP BY headsign, window_start
+)
+"""
+
+TOPIC_LINE_DELAYS_SQL = _WINDOWED_RECORDS_CTE + "SELECT * FROM line_delays"
+
+GRACE_AUDIT_SQL = _WINDOWED_RECORDS_CTE + """
+SELECT headsign, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       count(*) FILTER (WHERE accepted) AS accepted, count(*) FILTER (WHERE NOT accepted) AS late
+FROM windowed GROUP BY headsign, window_start
+"""
+
+CLOSED_WINDOWS_SQL = _WINDOWED_RECORDS_CTE + """
+SELECT * FROM line_delays
+WHERE window_end + INTERVAL 30 MINUTE
+      <= (SELECT max(CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP)) FROM delay_topic)
+"""
+
+RETAINED_WINDOWS_SQL = _WINDOWED_RECORDS_CTE + """
+SELECT * FROM line_delays
+WHERE window_start > (SELECT max(window_emit) FROM line_delays) - INTERVAL 1 DAY
+"""
+
+WINDOW_VERSIONS_SQL = _WINDOWED_RECORDS_CTE + """
+SELECT headsign, window_start,
+       row_number() OVER w AS version,
+       avg(delay) OVER w AS delay,
+       window_end,
+       max(event_time) OVER w AS window_emit
+FROM windowed WHERE accepted
+WINDOW w AS (PARTITION BY headsign, window_start ORDER BY event_time, partition, "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -24,6 +24,12 @@ CASES = {
     "line_delay_hourly": (tr.line_delay_hourly, tr.HOURLY_LINE_DELAY_SQL, ["headsign", "hour"]),
     "top_delays_per_line": (tr.top_delays_per_line, tr.TOP_DELAYS_PER_LINE_SQL, ["headsign", "day", "rank"]),
     "delay_topic_dedup": (tr.delay_topic_dedup, tr.COLLAPSED_RECORDS_SQL, ["partition", "offset"]),
+    "delay_topic_to_line_delays": (tr.delay_topic_to_line_delays, tr.TOPIC_LINE_DELAYS_SQL,
+                                   ["headsign", "window_start"]),
+    "late_data_grace": (tr.late_data_grace, tr.GRACE_AUDIT_SQL, ["headsign", "window_start"]),
+    "line_delay_final_windows": (tr.line_delay_final_windows, tr.CLOSED_WINDOWS_SQL, ["headsign", "window_start"]),
+    "window_retention": (tr.window_retention, tr.RETAINED_WINDOWS_SQL, ["headsign", "window_start"]),
+    "emit_changes": (tr.emit_changes, tr.WINDOW_VERSIONS_SQL, ["headsign", "window_start", "version"]),
     "post_topic_versions": (tr.post_topic_versions, tr.POST_VERSIONS_SQL, ["tweet_id"]),
     "post_topic_to_post_table": (tr.post_topic_to_post_table, tr.CURRENT_POSTS_SQL, ["tweet_id"]),
     "post_mention_filter": (pr.post_mention_filter, pr.MENTION_POSTS_SQL, ["id"]),
