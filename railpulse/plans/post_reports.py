@@ -237,3 +237,61 @@ FROM matched
 GROUP BY conversation_id
 HAVING count(*) FILTER (WHERE any_rule) > 0
 """
+
+RULE_VOLUME_SQL = _MATCHED_POSTS_CTE + """
+, per_rule AS (
+    SELECT 1 AS rule, id, author_id, created_at FROM matched WHERE r1
+    UNION ALL SELECT 2, id, author_id, created_at FROM matched WHERE r2
+    UNION ALL SELECT 3, id, author_id, created_at FROM matched WHERE r3
+    UNION ALL SELECT 4, id, author_id, created_at FROM matched WHERE r4
+)
+SELECT CAST(rule AS INTEGER) AS rule, date_trunc('hour', created_at) AS hour,
+       count(DISTINCT id) AS posts, count(DISTINCT author_id) AS authors
+FROM per_rule WHERE created_at IS NOT NULL
+GROUP BY rule, date_trunc('hour', created_at)
+"""
+
+WINDOWED_POST_VOLUME_SQL = _MATCHED_POSTS_CTE + """
+, arrivals AS (
+    SELECT m.*, CAST(p.received_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS received_at
+    FROM matched m JOIN (SELECT DISTINCT ON (id) id, received_at FROM post_archive) p USING (id)
+), timed AS (
+    SELECT *, max(created_at) OVER (ORDER BY received_at
+                                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_time
+    FROM arrivals
+), hopped AS (
+    SELECT *, make_timestamp((epoch_us(created_at) // 900000000) * 900000000
+                             - unnest([0, 1, 2, 3]) * CAST(900000000 AS BIGINT)) AS window_start
+    FROM timed WHERE any_rule AND created_at IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(DISTINCT id) AS posts
+FROM hopped WHERE stream_time < window_start + INTERVAL 90 MINUTE
+GROUP BY window_start
+"""
+
+POST_TOPIC_RECORDS_SQL = _MATCHED_POSTS_CTE + """
+SELECT CAST(id AS VARCHAR) AS "key", id AS "TWEET_ID", created_at AS "CREATED_DATE", text AS "TWEET_TEXT"
+FROM matched WHERE any_rule
+"""
+
+COMPLAINTS_AND_DELAY_SQL = _MATCHED_POSTS_CTE + """
+, complaints AS (
+    SELECT date_trunc('hour', created_at) AS hour, count(DISTINCT id) AS complaints
+    FROM matched WHERE (r3 OR r4) AND created_at IS NOT NULL
+    GROUP BY date_trunc('hour', created_at)
+), records AS (
+    SELECT DISTINCT ON (partition, "offset") "timestamp", value FROM delay_topic
+), texts AS (
+    SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_time,
+           CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value) END AS v
+    FROM records
+), delays AS (
+    SELECT date_trunc('hour', event_time) AS hour, count(*) AS records,
+           avg(CAST(json_extract(v, '$.delay') AS BIGINT)) AS mean_delay
+    FROM texts
+    WHERE coalesce(json_type(v) = 'OBJECT', false) AND json_type(v, '$.delay') IN ('BIGINT', 'UBIGINT')
+    GROUP BY date_trunc('hour', event_time)
+)
+SELECT hour, coalesce(c.complaints, 0) AS complaints, coalesce(d.records, 0) AS records, d.mean_delay
+FROM complaints c FULL OUTER JOIN delays d USING (hour)
+"""

@@ -457,3 +457,48 @@ FROM windowed WHERE accepted
 WINDOW w AS (PARTITION BY headsign, window_start ORDER BY event_time, partition, "offset"
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+POST_RECORDS_SQL = """
+WITH records AS (
+    SELECT DISTINCT ON (partition, "offset") partition, "offset", key, value, "timestamp"
+    FROM post_topic
+), texts AS (
+    SELECT partition, "offset",
+           CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS k,
+           CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value) END AS v
+    FROM records
+), typed AS (
+    SELECT partition, "offset",
+           CASE WHEN regexp_full_match(coalesce(k, ''), '-?[0-9]+') THEN try_cast(k AS BIGINT) END AS tweet_id,
+           coalesce(json_type(v) = 'OBJECT', false) AS ok, v
+    FROM texts
+)
+SELECT partition, "offset", tweet_id,
+       CASE WHEN ok AND tweet_id IS NOT NULL THEN
+           CAST(try_cast(json_extract_string(v, '$.CREATED_DATE') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+       END AS created_date,
+       CASE WHEN ok AND tweet_id IS NOT NULL THEN json_extract_string(v, '$.TWEET_TEXT') END AS tweet_text,
+       NOT ok OR tweet_id IS NULL AS bad
+FROM typed
+"""
+
+TRIP_RUNS_SQL = _OBSERVATION_RECORDS_CTE + """
+, ordered AS (
+    SELECT *, lag(event_time) OVER (PARTITION BY trip_id ORDER BY event_time, partition, "offset") AS previous_time
+    FROM observations WHERE NOT bad AND trip_id IS NOT NULL
+), runs AS (
+    SELECT *, sum(CASE WHEN previous_time IS NULL OR event_time > previous_time + INTERVAL 10 MINUTE
+                       THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY trip_id ORDER BY event_time, partition, "offset"
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+    FROM ordered
+), last_rows AS (
+    SELECT *, row_number() OVER (PARTITION BY trip_id, run_id
+                                 ORDER BY event_time DESC, partition DESC, "offset" DESC) AS from_end
+    FROM runs
+)
+SELECT trip_id, min(event_time) AS run_start, max(event_time) AS run_end, count(*) AS records,
+       max(delay) AS max_delay, any_value(delay) FILTER (WHERE from_end = 1) AS last_delay,
+       any_value(headsign) FILTER (WHERE from_end = 1) AS headsign
+FROM last_rows GROUP BY trip_id, run_id
+"""

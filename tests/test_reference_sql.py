@@ -30,6 +30,12 @@ CASES = {
     "line_delay_final_windows": (tr.line_delay_final_windows, tr.CLOSED_WINDOWS_SQL, ["headsign", "window_start"]),
     "window_retention": (tr.window_retention, tr.RETAINED_WINDOWS_SQL, ["headsign", "window_start"]),
     "emit_changes": (tr.emit_changes, tr.WINDOW_VERSIONS_SQL, ["headsign", "window_start", "version"]),
+    "trip_run_sessions": (tr.trip_run_sessions, tr.TRIP_RUNS_SQL, ["trip_id", "run_start"]),
+    "post_topic_read": (tr.post_topic_read, tr.POST_RECORDS_SQL, ["partition", "offset"]),
+    "post_volume_by_rule": (pr.post_volume_by_rule, pr.RULE_VOLUME_SQL, ["rule", "hour"]),
+    "post_volume_windows": (pr.post_volume_windows, pr.WINDOWED_POST_VOLUME_SQL, ["window_start"]),
+    "post_archive_to_post_topic": (pr.post_archive_to_post_topic, pr.POST_TOPIC_RECORDS_SQL, ["TWEET_ID"]),
+    "complaints_vs_delay_hourly": (pr.complaints_vs_delay_hourly, pr.COMPLAINTS_AND_DELAY_SQL, ["hour"]),
     "post_topic_versions": (tr.post_topic_versions, tr.POST_VERSIONS_SQL, ["tweet_id"]),
     "post_topic_to_post_table": (tr.post_topic_to_post_table, tr.CURRENT_POSTS_SQL, ["tweet_id"]),
     "post_mention_filter": (pr.post_mention_filter, pr.MENTION_POSTS_SQL, ["id"]),
