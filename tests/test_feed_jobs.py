@@ -35,11 +35,14 @@ class Direct:
     """Every rule of the feed jobs written out as loops over the small tables."""
 
     def __init__(self, data_dir):
-        stops, trips = {}, {}
+        stops, trips, routes = {}, {}, {}
         for row in sorted(load(data_dir, "stops_file"), key=lambda r: r["line_no"]):
             stops[row["stop_id"]] = row["stop_name"] or ""
         for row in sorted(load(data_dir, "trips_file"), key=lambda r: r["row_pos"]):
             trips[row["trip_id"]] = row["trip_headsign"] or ""
+            routes[row["trip_id"]] = row["route_id"] or ""
+        self.routes = routes
+        self.polls = []  # (path, feed, event_time, decoded payload) of good, non-retry polls
         self.files = []
         self.valid = []  # (path, entity_index, stop_index, event_time, trip_id, stop_id, delay, start_date, arrival)
         self.last = []
@@ -53,6 +56,7 @@ class Direct:
             decoded = decode_payload(snap["content"])
             if decoded["decode_error"]:
                 continue
+            self.polls.append((path, path.split("gtfs-rt/")[1].split("/")[0], event, decoded))
             for e_idx, entity in enumerate(decoded["entity"]):
                 tu = entity["trip_update"]
                 if tu is None or tu["trip"] is None:
@@ -146,3 +150,141 @@ def test_final_stop_delays(spark, data_dir, direct):
     got = {(r.trip_id, r.start_date, r.stop_id): (r.delay, r.arrival_time, r.last_event_time, r.polls)
            for r in fr.final_stop_delays(spark, data_dir).collect()}
     assert got == want
+
+
+def trip_updates(direct):
+    for path, feed, event, decoded in direct.polls:
+        for entity in decoded["entity"]:
+            if entity["trip_update"] is not None:
+                yield path, feed, event, entity["trip_update"]
+
+
+def hour_of(t):
+    return t.replace(minute=0, second=0, microsecond=0)
+
+
+def test_unknown_trip_report(spark, data_dir, direct):
+    seen = defaultdict(lambda: [set(), [], set()])
+    for path, _, event, tu in trip_updates(direct):
+        trip = tu["trip"]
+        if trip is None or trip["trip_id"] is None or trip["trip_id"] in direct.trips:
+            continue
+        entry = seen[trip["trip_id"]]
+        entry[0].add(path)
+        entry[1].append(event)
+        entry[2].add(trip["schedule_relationship"] or "UNSET")
+    want = {k: (len(v[0]), min(v[1]), max(v[1]), sorted(v[2])) for k, v in seen.items()}
+    got = {r.trip_id: (r.polls, r.first_seen, r.last_seen, list(r.statuses))
+           for r in fr.unknown_trip_report(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_unknown_stop_report(spark, data_dir, direct):
+    seen = defaultdict(lambda: [0, set(), []])
+    for _, _, event, tu in trip_updates(direct):
+        trip = tu["trip"]
+        if trip is None or trip["schedule_relationship"] == "CANCELED" or not tu["stop_time_update"]:
+            continue
+        if trip["trip_id"] not in direct.trips:
+            continue
+        for st in tu["stop_time_update"]:
+            if st["stop_id"] is not None and st["stop_id"] not in direct.stops:
+                entry = seen[st["stop_id"]]
+                entry[0] += 1
+                entry[1].add(trip["trip_id"])
+                entry[2].append(event)
+    want = {k: (v[0], len(v[1]), min(v[2]), max(v[2])) for k, v in seen.items()}
+    got = {r.stop_id: (r.updates, r.trips, r.first_seen, r.last_seen)
+           for r in fr.unknown_stop_report(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_cancellation_counts(spark, data_dir, direct):
+    seen = defaultdict(lambda: [set(), 0, []])
+    for _, _, event, tu in trip_updates(direct):
+        trip = tu["trip"]
+        if trip is None or trip["schedule_relationship"] != "CANCELED":
+            continue
+        entry = seen[(trip["route_id"], trip["start_date"])]
+        if trip["trip_id"] is not None:
+            entry[0].add(trip["trip_id"])
+        entry[1] += 1
+        entry[2].append(event)
+    want = {k: (len(v[0]), v[1], min(v[2])) for k, v in seen.items()}
+    got = {(r.route_id, r.start_date): (r.cancelled_trips, r.cancel_reports, r.first_seen)
+           for r in fr.cancellation_counts(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_feed_composition_and_header_lag(spark, data_dir, direct):
+    comp = defaultdict(lambda: [0] * 7)
+    lags = defaultdict(list)
+    for path, feed, event, decoded in direct.polls:
+        row = comp[(feed, hour_of(event))]
+        row[0] += 1
+        row[1] += len(decoded["entity"])
+        for entity in decoded["entity"]:
+            tu = entity["trip_update"]
+            if tu is None:
+                continue
+            row[2] += 1
+            row[3] += tu["trip"] is None
+            row[4] += tu["trip"] is not None and tu["trip"]["schedule_relationship"] == "CANCELED"
+            row[5] += tu["trip"] is not None and tu["trip"]["schedule_relationship"] is None
+            row[6] += not tu["stop_time_update"]
+        if decoded["header_timestamp"] is not None:
+            lags[(feed, hour_of(event))].append((event - EPOCH).total_seconds() - decoded["header_timestamp"])
+    got = {(r.feed, r.hour): [r.polls, r.entities, r.trip_updates, r.no_header, r.canceled, r.unset_status,
+                              r.empty_stops] for r in fr.feed_composition(spark, data_dir).collect()}
+    assert got == dict(comp)
+    got_lag = {(r.feed, r.hour): (r.polls, round(r.mean_lag_s, 6), round(r.max_lag_s, 6))
+               for r in fr.feed_header_lag(spark, data_dir).collect()}
+    assert got_lag == {k: (len(v), round(sum(v) / len(v), 6), round(max(v), 6)) for k, v in lags.items()}
+
+
+def test_daily_and_route_reports(spark, data_dir, direct):
+    daily = defaultdict(list)
+    routes = defaultdict(list)
+    for _, _, _, event, trip_id, _, delay, _, _ in direct.last:
+        daily[(direct.trips[trip_id], event.date())].append(delay)
+        last_start = EPOCH + STEP * ((event - EPOCH) // STEP)
+        for k in range(4):
+            routes[(direct.routes[trip_id], last_start - k * STEP)].append((delay, event))
+    want = {k: (len(v), sum(d <= 300 for d in v), round(sum(d <= 300 for d in v) / len(v), 6),
+                round(sum(v) / len(v), 6)) for k, v in daily.items()}
+    got = {(r.headsign, r.day): (r.observations, r.on_time, round(r.on_time_share, 6), round(r.mean_delay, 6))
+           for r in ld.on_time_performance(spark, data_dir).collect()}
+    assert got == want
+    want_routes = {k: (round(sum(d for d, _ in v) / len(v), 6), len(v), max(t for _, t in v))
+                   for k, v in routes.items()}
+    got_routes = {(r.route_id, r.window_start): (round(r.delay, 6), r.observations, r.window_emit)
+                  for r in ld.line_delay_by_route(spark, data_dir).collect()}
+    assert got_routes == want_routes
+
+
+def test_stop_delay_by_window(spark, data_dir, direct):
+    groups = defaultdict(list)
+    for _, _, _, event, trip_id, stop_id, delay, _, _ in direct.valid:
+        last_start = EPOCH + STEP * ((event - EPOCH) // STEP)
+        for k in range(4):
+            groups[(direct.stops[stop_id], last_start - k * STEP)].append((delay, trip_id))
+    want = {k: (round(sum(d for d, _ in v) / len(v), 6), len(v), len({t for _, t in v})) for k, v in groups.items()}
+    got = {(r.stop_name, r.window_start): (round(r.delay, 6), r.updates, r.trips)
+           for r in ld.stop_delay_by_window(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_stop_headways(spark, data_dir):
+    final = [r for r in fr.final_stop_delays(spark, data_dir).collect() if r.arrival_time is not None]
+    groups = defaultdict(list)
+    for r in final:
+        groups[(r.stop_id, r.headsign)].append(r)
+    want = {}
+    for key, rows in groups.items():
+        rows.sort(key=lambda r: (r.arrival_time, r.trip_id, r.start_date or ""))
+        for prev, cur in zip(rows, rows[1:]):
+            want[(cur.stop_id, cur.headsign, cur.trip_id, cur.start_date)] = (
+                prev.trip_id, int((cur.arrival_time - prev.arrival_time).total_seconds()))
+    got = {(r.stop_id, r.headsign, r.trip_id, r.start_date): (r.previous_trip_id, r.headway_s)
+           for r in fr.stop_headways(spark, data_dir).collect()}
+    assert got == want
