@@ -3,13 +3,15 @@
 Windows last ``size`` and start every ``advance`` from the epoch; they include their start
 and exclude their end, so with the defaults (1 hour, 15 minutes) each time lies in four.
 
-The grace rule follows *stream time*: the largest event time seen so far in arrival order.
-A row joins a window unless stream time at its arrival has reached ``window end + grace``.
-In a batch replay the arrival order is explicit (landing time of a file, or offset inside a
-topic partition), so stream time is a running maximum over that order.  It is computed in
-two levels so no single task sorts a whole partition: the maxima of fixed-size blocks of the
-order, a running maximum over the (small) table of blocks, then a running maximum inside
-each block.
+The grace rule follows *stream time*: the largest event time seen so far in arrival order
+(landing time of a file, received time of a post, or offset inside a topic partition).  A
+row joins a window unless stream time at its arrival has reached ``window end + grace``.
+Stream time only grows, so that happens exactly from the earliest arrival of any row whose
+event time is at or past ``window end + grace`` on: the window's *cutoff*.  A row joins a
+window when it arrives before the window's cutoff.  Cutoffs come from one hash aggregate
+(earliest arrival per ``advance``-wide bucket of event time) and a suffix minimum over the
+small table of buckets, so the large table is never sorted and a hot key or a hot moment
+only makes the partial aggregate work harder.
 """
 
 from __future__ import annotations
@@ -36,49 +38,53 @@ def with_windows(df: DataFrame, time: str = "event_time", size: str = WINDOW_SIZ
     }).drop("window")
 
 
-def running_max(df: DataFrame, partition_cols: list[str], order_col: str, value_col: str,
-                block: Column, out: str = "stream_time") -> DataFrame:
-    """Add ``out``: the max of ``value_col`` over rows at or before this one in ``order_col``.
+def _seconds(interval: str) -> int:
+    """Seconds in an interval written like ``"15 minutes"`` or ``"1 hour"``."""
+    amount, unit = interval.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(amount) * scale
 
-    Rows tied on ``order_col`` see each other.  ``block`` maps a row to its block of the
-    order (a coarse, monotone function of ``order_col``); blocks bound the work of a task.
-    """
-    with_block = df.withColumn("_block", block)
-    keys = partition_cols + ["_block"]
-    block_max = with_block.groupBy(*keys).agg(F.max(value_col).alias("_block_max"))
-    before = Window.partitionBy(*partition_cols).orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    prior = block_max.select(*keys, F.max("_block_max").over(before).alias("_prior_max"))
-    inside = Window.partitionBy(*keys).orderBy(order_col).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return with_block.withColumn("_inside_max", F.max(value_col).over(inside)) \
-        .join(bounded_broadcast(prior), keys, "left") \
-        .withColumn(out, F.greatest(F.col("_prior_max"), F.col("_inside_max"))) \
-        .drop("_block", "_inside_max", "_prior_max")
 
+def arrival_cutoffs(rows: DataFrame, arrival: str, time: str, partition_cols: list[str] | None = None,
+                    size: str = WINDOW_SIZE, advance: str = WINDOW_ADVANCE,
+                    grace_seconds: int = GRACE_SECONDS) -> DataFrame:
+    """Per window (and partition), the earliest ``arrival`` at which stream time reaches the
+    window's end plus grace: columns ``partition_cols``, ``window_start``, ``cutoff``.
 
-def landing_stream_time(files: DataFrame, block_seconds: int = 3600) -> DataFrame:
-    """Stream time per poll file: latest event time among files landed at or before it.
-
-    ``files`` holds ``path``, ``modification_time`` and ``event_time``.  Blocks are windows of
-    landing time, so a block holds the files of one landing hour.
+    ``rows`` are all rows that advance stream time (bad records included, when they carry a
+    time).  Stream time is kept per value of ``partition_cols`` (a topic partition), or over
+    all rows when there are none.  A window missing from the result has no cutoff: no row
+    reached its end plus grace.  ``size + grace`` must be a whole number of ``advance``.
     """
-    block = F.floor(F.unix_micros("modification_time") / F.lit(block_seconds * 1_000_000))
-    return running_max(files, [], "modification_time", "event_time", block)
-
-
-def partition_stream_time(records: DataFrame, block_size: int = 1_000_000) -> DataFrame:
-    """Stream time per topic record: the largest timestamp at offsets up to its own in its
-    partition.  ``records`` holds ``partition``, ``offset`` and ``event_time``."""
-    block = F.floor(F.col("offset") / F.lit(block_size))
-    return running_max(records, ["partition"], "offset", "event_time", block)
+    keys = list(partition_cols or [])
+    step = _seconds(advance)
+    lead, rest = divmod(_seconds(size) + grace_seconds, step)
+    if rest:
+        raise ValueError("window size plus grace must be a whole number of window advances")
+    step_us = step * 1_000_000
+    bucket = F.floor(F.unix_micros(F.col(time)) / F.lit(step_us)).cast("long")
+    firsts = rows.where(F.col(time).isNotNull() & F.col(arrival).isNotNull()) \
+        .groupBy(*keys, bucket.alias("_bucket")).agg(F.min(arrival).alias("_first"))
+    span = firsts.groupBy(*keys).agg(F.min("_bucket").alias("_lo"), F.max("_bucket").alias("_hi"))
+    dense = span.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_bucket"))
+    filled = dense.join(firsts, [*keys, "_bucket"], "left")
+    order = F.col("_bucket").desc()
+    later = (Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return filled.select(
+        *keys, F.timestamp_micros((F.col("_bucket") - lead) * step_us).alias("window_start"),
+        F.min("_first").over(later).alias("cutoff"))
 
 
-def accepted(windowed: DataFrame, grace_seconds: int = GRACE_SECONDS,
-             stream_time: str = "stream_time") -> Column:
-    """True when a (row, window) pair is inside the grace period at the row's arrival."""
-    deadline = F.col("window_end") + F.make_dt_interval(secs=F.lit(grace_seconds))
-    return F.col(stream_time) < deadline
+def with_grace(windowed: DataFrame, cutoffs: DataFrame, arrival: str,
+               partition_cols: list[str] | None = None) -> DataFrame:
+    """Add ``accepted`` to rows already assigned to windows: the row arrived before its
+    window's cutoff (or the window has none).  The cutoff table has one row per window and
+    partition; it is broadcast when its checked size allows."""
+    keys = [*(partition_cols or []), "window_start"]
+    joined = windowed.join(bounded_broadcast(cutoffs), keys, "left")
+    ok = F.col("cutoff").isNull() | (F.col(arrival) < F.col("cutoff"))
+    return joined.withColumn("accepted", ok).drop("cutoff")
 
 
 def line_delays(obs: DataFrame, time: str = "event_time") -> DataFrame:
@@ -94,11 +100,12 @@ def line_delays(obs: DataFrame, time: str = "event_time") -> DataFrame:
 
 
 def windowed_line_delays(obs: DataFrame, time: str = "event_time",
-                         grace_seconds: int | None = GRACE_SECONDS) -> DataFrame:
-    """Hop, apply the grace rule (when ``stream_time`` is present and grace is set), aggregate."""
+                         cutoffs: DataFrame | None = None, arrival: str | None = None) -> DataFrame:
+    """Hop, keep rows that arrived before their window's cutoff (when ``cutoffs`` is given),
+    and aggregate per (headsign, window)."""
     windowed = with_windows(obs.where(F.col("headsign").isNotNull()), time)
-    if grace_seconds is not None and "stream_time" in obs.columns:
-        windowed = windowed.where(accepted(windowed, grace_seconds))
+    if cutoffs is not None:
+        windowed = with_grace(windowed, cutoffs, arrival).where("accepted")
     return line_delays(windowed, time)
 
 

@@ -22,17 +22,13 @@ def _archive_observations(spark: SparkSession, data_dir: str, grain: str) -> Dat
                         fr.trips_dim(spark, data_dir), grain=grain)
 
 
-def with_landing_grace(obs: DataFrame, snaps: DataFrame) -> DataFrame:
-    """Attach each observation's stream time: the latest poll time among the (non-retry)
-    files that landed at or before its own file."""
-    files = snaps.where(~F.col("is_retry")).select("path", "modification_time", "event_time")
-    stream = win.landing_stream_time(files).select("path", "stream_time")
-    return obs.join(bounded_broadcast(stream), "path", "inner")
-
-
 def line_delays_with_grace(obs: DataFrame, snaps: DataFrame) -> DataFrame:
-    """Windowed average delay per line, refusing rows that arrive after a window's grace."""
-    return win.windowed_line_delays(with_landing_grace(obs, snaps))
+    """Windowed average delay per line, refusing rows whose file landed after the window's
+    cutoff: the first landing of a (non-retry) file whose poll time is at or past the
+    window's end plus grace."""
+    files = snaps.where(~F.col("is_retry")).select("modification_time", "event_time")
+    cutoffs = win.arrival_cutoffs(files, "modification_time", "event_time")
+    return win.windowed_line_delays(obs, cutoffs=cutoffs, arrival="modification_time")
 
 
 def delay_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +47,7 @@ def delay_end_to_end_all_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch replay of the whole archive into line delays with no lateness cut."""
     obs = _archive_observations(spark, data_dir, "last_stop")
-    return win.windowed_line_delays(obs, grace_seconds=None)
+    return win.windowed_line_delays(obs)
 
 
 def write_backfill(line_delays: DataFrame, path: str) -> None:

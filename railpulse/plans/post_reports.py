@@ -106,16 +106,14 @@ def post_volume_by_rule(spark: SparkSession, data_dir: str,
 def post_volume_windows_of(archive: DataFrame, rules: tuple[R.Rule, ...] = R.DEFAULT_RULES) -> DataFrame:
     """Matching posts per hopping window with the grace rule in arrival (received) order.
 
-    Stream time of a post is the latest ``created_at`` among posts received at or before it
-    (all posts, matching or not).  Rules are evaluated first so the text never enters the
-    sort; repeated ids count once per window.
+    Stream time follows every dated post, matching or not; a window's cutoff is the first
+    arrival of a post created at or past its end plus grace.  Repeated ids count once.
     """
-    dated = archive.where(F.col("created_at").isNotNull()).select(
-        "id", "created_at", "received_at", R.any_rule(F.col("text"), rules).alias("_match"))
-    block = F.floor(F.unix_micros("received_at") / F.lit(3600 * 1_000_000))
-    timed = win.running_max(dated, [], "received_at", "created_at", block)
-    windowed = win.with_windows(timed.where("_match"), "created_at")
-    return windowed.where(win.accepted(windowed)).groupBy("window_start", "window_end").agg(
+    dated = archive.where(F.col("created_at").isNotNull())
+    cutoffs = win.arrival_cutoffs(dated, "received_at", "created_at")
+    matching = dated.where(R.any_rule(F.col("text"), rules)).select("id", "created_at", "received_at")
+    windowed = win.with_grace(win.with_windows(matching, "created_at"), cutoffs, "received_at")
+    return windowed.where("accepted").groupBy("window_start", "window_end").agg(
         F.count_distinct("id").alias("posts"))
 
 

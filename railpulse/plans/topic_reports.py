@@ -61,18 +61,14 @@ def delay_topic_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- line delays from the observation topic -----------------------------------------------
 
-def topic_observations_with_stream_time(envelope: DataFrame) -> DataFrame:
-    """Distinct records (bad ones included, they advance stream time) with their partition's
-    stream time, then only the good ones with a headsign."""
-    records = topics.parse_observations(topics.distinct_records(envelope))
-    timed = win.partition_stream_time(records)
-    return timed.where(~F.col("bad") & F.col("headsign").isNotNull())
-
-
 def windowed_records(envelope: DataFrame) -> DataFrame:
-    """Each good record once per hopping window it falls in, flagged ``accepted``."""
-    windowed = win.with_windows(topic_observations_with_stream_time(envelope))
-    return windowed.withColumn("accepted", win.accepted(windowed))
+    """Each good record with a headsign once per hopping window it falls in, flagged
+    ``accepted`` by its partition's grace rule.  Every distinct record, bad ones included,
+    advances its partition's stream time."""
+    records = topics.parse_observations(topics.distinct_records(envelope))
+    cutoffs = win.arrival_cutoffs(records, "offset", "event_time", ["partition"])
+    good = records.where(~F.col("bad") & F.col("headsign").isNotNull())
+    return win.with_grace(win.with_windows(good), cutoffs, "offset", ["partition"])
 
 
 def line_delays_of(envelope: DataFrame) -> DataFrame:

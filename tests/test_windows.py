@@ -58,11 +58,16 @@ def test_each_time_lies_in_four_windows(spark):
     assert got == want
 
 
+def grace_table(spark, rows):
+    df = spark.createDataFrame(rows, "partition int, offset long, event_time timestamp, headsign string, delay long")
+    cutoffs = win.arrival_cutoffs(df, "offset", "event_time", ["partition"])
+    windowed = win.with_grace(win.with_windows(df), cutoffs, "offset", ["partition"])
+    return windowed
+
+
 def test_grace_rule_and_line_delays_match_direct_computation(spark):
     rows = records()
-    df = spark.createDataFrame(rows, "partition int, offset long, event_time timestamp, headsign string, delay long")
-    timed = win.partition_stream_time(df, block_size=37)
-    table = win.windowed_line_delays(timed)
+    table = win.line_delays(grace_table(spark, rows).where("accepted"))
     got = {(r.headsign, r.window_start): (r.delay, r.window_emit, tuple(r.headsign_col)) for r in table.collect()}
     groups = defaultdict(list)
     for line, start, delay, t, _, _ in brute_accepted(rows):
@@ -78,12 +83,24 @@ def test_grace_rule_and_line_delays_match_direct_computation(spark):
         assert (g[0] is None and w[0] is None) or abs(g[0] - w[0]) < 1e-9
 
 
-def test_running_max_blocks_do_not_change_the_result(spark):
-    rows = records(seed=3, n=200)
-    df = spark.createDataFrame(rows, "partition int, offset long, event_time timestamp, headsign string, delay long")
-    small = {(r.partition, r.offset): r.stream_time for r in win.partition_stream_time(df, 5).collect()}
-    large = {(r.partition, r.offset): r.stream_time for r in win.partition_stream_time(df, 10_000).collect()}
-    assert small == large
+def test_every_pair_is_judged_like_the_running_maximum(spark):
+    # Arrivals tied in time, records sent hours late and a quiet gap between bursts.
+    rows = records(seed=11, n=300) + [(0, 1000 + k, BASE + dt.timedelta(hours=12 + k), "North", 1)
+                                      for k in range(3)]
+    got = {(r.partition, r.offset, r.window_start): r.accepted for r in grace_table(spark, rows).collect()}
+    accepted = {(p, off, start) for _, start, _, _, p, off in brute_accepted(rows)}
+    assert len(got) == 4 * len(rows)
+    assert {k for k, ok in got.items() if ok} == accepted
+
+
+def test_cutoffs_need_whole_advances(spark):
+    df = spark.createDataFrame([(0, BASE)], "offset long, event_time timestamp")
+    try:
+        win.arrival_cutoffs(df, "offset", "event_time", grace_seconds=600)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a grace that is not a whole number of advances must be refused")
 
 
 def test_change_log_and_current_state(spark):
