@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"(?:(?<![\p{L}\p{N}_])[@#])?[\p{L}\p{N}_]+"
@@ -98,21 +98,29 @@ def has_keywords(text: Column, words: tuple[str, ...] = ("mrr", "delay")) -> Col
     return rule_matches(text, Rule.keywords(0, *words))
 
 
+def _candidate(low: Column, rules: tuple[Rule, ...]) -> Column:
+    cond = F.lit(False)
+    for rule in rules:
+        cond = cond | _could_match(low, rule)
+    return cond
+
+
+def _rule_numbers(text: Column, toks: Column, rules: tuple[Rule, ...]) -> Column:
+    hits = [F.when(F.coalesce(rule_matches(text, rule, toks), F.lit(False)), F.lit(rule.number))
+            for rule in rules]
+    return F.sort_array(F.array_compact(F.array(*hits)))
+
+
 def matched_rules(text: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
     """Ascending numbers of the rules ``text`` matches (empty when none or no rules).
 
-    Tokens are computed once per row, and only when some rule's terms all occur in the text.
+    Tokens are computed only when some rule's terms all occur in the text.  On a DataFrame,
+    ``with_rule_matches`` computes them once per row.
     """
     if not rules:
         return F.array().cast("array<int>")
-    low = lowered(text)
-    candidate = F.lit(False)
-    for rule in rules:
-        candidate = candidate | _could_match(low, rule)
-    toks = F.when(text.isNotNull() & candidate, tokens(text))
-    hits = [F.when(F.coalesce(rule_matches(text, rule, toks), F.lit(False)), F.lit(rule.number))
-            for rule in rules]
-    return F.sort_array(F.array_compact(F.array(*hits)))
+    toks = F.when(text.isNotNull() & _candidate(lowered(text), rules), tokens(text))
+    return _rule_numbers(text, toks, rules)
 
 
 def any_rule(text: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
@@ -120,3 +128,22 @@ def any_rule(text: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
     if not rules:
         return F.lit(False)
     return F.size(matched_rules(text, rules)) > 0
+
+
+def with_rule_matches(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES,
+                      out: str = "rules") -> DataFrame:
+    """Add ``out``: the ascending numbers of the rules each row's ``text`` matches.
+
+    The token array is its own projection, computed once per row and only for rows whose
+    lower-cased text holds every term of some rule; every rule then reads that one array.
+    """
+    if not rules:
+        return df.withColumn(out, F.array().cast("array<int>"))
+    col = F.col(text)
+    staged = df.withColumn("_tokens", F.when(col.isNotNull() & _candidate(lowered(col), rules), tokens(col)))
+    return staged.withColumn(out, _rule_numbers(col, F.col("_tokens"), rules)).drop("_tokens")
+
+
+def matching_rows(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
+    """Rows whose ``text`` matches at least one rule (columns unchanged)."""
+    return with_rule_matches(df, text, rules, "_rules").where(F.size("_rules") > 0).drop("_rules")

@@ -42,7 +42,7 @@ def post_keyword_filter(spark: SparkSession, data_dir: str,
 
 def with_rules(posts: DataFrame, rules: tuple[R.Rule, ...] = R.DEFAULT_RULES) -> DataFrame:
     """Add ``rules``: the ascending numbers of the rules each post matches."""
-    return posts.withColumn("rules", R.matched_rules(F.col("text"), rules))
+    return R.with_rule_matches(posts, "text", rules)
 
 
 def matching_posts(posts: DataFrame, rules: tuple[R.Rule, ...] = R.DEFAULT_RULES) -> DataFrame:
@@ -111,7 +111,7 @@ def post_volume_windows_of(archive: DataFrame, rules: tuple[R.Rule, ...] = R.DEF
     """
     dated = archive.where(F.col("created_at").isNotNull())
     cutoffs = win.arrival_cutoffs(dated, "received_at", "created_at")
-    matching = dated.where(R.any_rule(F.col("text"), rules)).select("id", "created_at", "received_at")
+    matching = R.matching_rows(dated, "text", rules).select("id", "created_at", "received_at")
     windowed = win.with_grace(win.with_windows(matching, "created_at"), cutoffs, "received_at")
     return windowed.where("accepted").groupBy("window_start", "window_end").agg(
         F.count_distinct("id").alias("posts"))
@@ -127,7 +127,7 @@ def top_posters_per_day(spark: SparkSession, data_dir: str, k: int = 10,
                         rules: tuple[R.Rule, ...] = R.DEFAULT_RULES) -> DataFrame:
     """The ``k`` authors with the most matching posts on each day."""
     archive = read_table(spark, data_dir, "post_archive").where(F.col("created_at").isNotNull())
-    matched = archive.where(R.any_rule(F.col("text"), rules))
+    matched = R.matching_rows(archive, "text", rules)
     counts = matched.groupBy(F.to_date("created_at").alias("day"), "author_id").agg(
         F.count_distinct("id").alias("posts"))
     w = Window.partitionBy("day").orderBy(F.col("posts").desc(), "author_id")
@@ -139,7 +139,7 @@ def matched_threads(spark: SparkSession, data_dir: str,
                     rules: tuple[R.Rule, ...] = R.DEFAULT_RULES) -> DataFrame:
     """Summary of every conversation thread that has at least one matching post."""
     archive = read_table(spark, data_dir, "post_archive")
-    flagged = archive.withColumn("_match", R.any_rule(F.col("text"), rules))
+    flagged = R.with_rule_matches(archive, "text", rules, "_rules").withColumn("_match", F.size("_rules") > 0)
     threads = flagged.groupBy("conversation_id").agg(
         F.count_distinct("id").alias("posts"),
         F.count_distinct(F.when(F.col("_match"), F.col("id"))).alias("matching"),
@@ -152,7 +152,7 @@ def complaints_vs_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: delay complaints (keyword rules) beside the mean delay of all observations."""
     archive = read_table(spark, data_dir, "post_archive").where(F.col("created_at").isNotNull())
     complaint_rules = tuple(r for r in R.DEFAULT_RULES if r.kind == "keywords")
-    complaints = archive.where(R.any_rule(F.col("text"), complaint_rules)).groupBy(
+    complaints = R.matching_rows(archive, "text", complaint_rules).groupBy(
         F.date_trunc("hour", "created_at").alias("hour")).agg(
         F.count_distinct("id").alias("complaints"))
     obs = topics.observation_records(read_table(spark, data_dir, "delay_topic")).where(

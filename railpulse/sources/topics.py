@@ -43,9 +43,11 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = Tru
 
 
 def distinct_records(envelope: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); exact archive repeats collapse."""
-    keys = [c for c in ("topic", "partition", "offset") if c in envelope.columns]
-    return envelope.dropDuplicates(keys)
+    """One row per (topic, partition, offset): a record's position names it, so archive
+    repeats at one position are exact copies and collapse as whole rows.  Grouping on
+    every column runs as a hash aggregate (binary keys included) with a partial
+    aggregate before the shuffle; no sort."""
+    return envelope.distinct()
 
 
 def is_json_object(text: Column) -> Column:
@@ -58,16 +60,19 @@ def parse_observations(envelope: DataFrame) -> DataFrame:
 
     Columns: partition, offset, event_time (record timestamp), id (key as UTF-8), trip_id,
     delay (only a JSON integer, else null), stop_name, headsign, bad.  ``bad`` records (null
-    value or not a JSON object) have null JSON fields.  Works on streams.
+    value or not a JSON object) have null JSON fields.  Works on streams.  The value is
+    parsed once, in its own projection, and every field reads that one struct.
     """
-    text = F.col("value").cast("string")
-    ok = is_json_object(text)
-    parsed = F.from_json(text, OBSERVATION_JSON)
-    return envelope.select(
+    staged = envelope.select(
         "partition", "offset", F.col("timestamp").alias("event_time"),
-        F.col("key").cast("string").alias("id"),
-        *[F.when(ok, parsed[name]).alias(name) for name in ("trip_id", "delay", "stop_name", "headsign")],
-        (~ok).alias("bad"),
+        F.col("key").cast("string").alias("id"), F.col("value").cast("string").alias("_text"))
+    parsed = staged.select("*", is_json_object(F.col("_text")).alias("_ok"),
+                           F.from_json("_text", OBSERVATION_JSON).alias("_json"))
+    return parsed.select(
+        "partition", "offset", "event_time", "id",
+        *[F.when(F.col("_ok"), F.col("_json")[name]).alias(name)
+          for name in ("trip_id", "delay", "stop_name", "headsign")],
+        (~F.col("_ok")).alias("bad"),
     )
 
 
