@@ -232,11 +232,14 @@ def quarantine_of(decoded: DataFrame, delay_env: DataFrame, post_env: DataFrame,
         F.lit("delay_topic").alias("source"), locator().alias("locator"),
         F.when(F.col("value").isNull(), "null_value").otherwise("malformed_json").alias("reason"),
         F.col("timestamp").alias("event_time"), *([F.col("value").alias("raw")] if with_raw else []))
-    post = topics.distinct_records(post_env)
-    parsed = topics.parse_posts(post).select("partition", "offset", "bad", "bad_reason")
-    post_bad = post.join(parsed, ["partition", "offset"]).where("bad").select(
+    post = topics.distinct_records(post_env).withColumn("_key_text", F.col("key").cast("string"))
+    post_ok = topics.is_json_object(F.col("value").cast("string"))
+    post_reason = F.when(F.col("value").isNull(), F.lit("null_value")) \
+        .when(~post_ok, F.lit("malformed_json")) \
+        .when(topics.decimal_id("_key_text").isNull(), F.lit("bad_key"))
+    post_bad = post.withColumn("_reason", post_reason).where(F.col("_reason").isNotNull()).select(
         F.lit("post_topic").alias("source"), locator().alias("locator"),
-        F.col("bad_reason").alias("reason"), F.col("timestamp").alias("event_time"),
+        F.col("_reason").alias("reason"), F.col("timestamp").alias("event_time"),
         *([F.col("value").alias("raw")] if with_raw else []))
     return files.unionByName(delay_bad).unionByName(post_bad)
 

@@ -81,7 +81,7 @@ def observation_records(spark_or_envelope: DataFrame) -> DataFrame:
     return parse_observations(distinct_records(spark_or_envelope)).where(~F.col("bad"))
 
 
-def _decimal_id_expr(text_col: str) -> Column:
+def decimal_id(text_col: str) -> Column:
     """Read a text column as a decimal 64-bit integer: ASCII digits with an optional leading
     minus, nothing else (no spaces, no plus sign); other or out-of-range text gives null."""
     return F.when(F.col(text_col).rlike(r"^-?[0-9]+$"),
@@ -104,7 +104,7 @@ def parse_posts(envelope: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     ok = is_json_object(text)
     parsed = F.from_json(text, POST_JSON)
-    tweet_id = _decimal_id_expr("_key_text")
+    tweet_id = decimal_id("_key_text")
     return keyed.select(
         "partition", "offset", F.col("timestamp").alias("event_time"),
         tweet_id.alias("tweet_id"),

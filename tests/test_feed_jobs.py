@@ -7,7 +7,10 @@ row, and assigns windows and the grace rule with loops; the Spark jobs must agre
 from __future__ import annotations
 
 import datetime as dt
+import json
+import math
 import os
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -15,6 +18,7 @@ import pytest
 
 from railpulse.plans import feed_reports as fr
 from railpulse.plans import line_delays as ld
+from railpulse.plans import topic_reports as tr
 from railpulse.sources.gtfs_rt import decode_payload
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -288,3 +292,50 @@ def test_stop_headways(spark, data_dir):
     got = {(r.stop_id, r.headsign, r.trip_id, r.start_date): (r.previous_trip_id, r.headway_s)
            for r in fr.stop_headways(spark, data_dir).collect()}
     assert got == want
+
+
+def test_delay_anomaly_windows(spark, data_dir, direct):
+    table = direct.line_delays(direct.last, grace=False)
+    per_line = defaultdict(list)
+    for (line, start), (delay, _) in table.items():
+        per_line[line].append((start, delay))
+    want = {}
+    for line, items in per_line.items():
+        values = [d for _, d in items]
+        m = sum(values) / len(values)
+        sd = math.sqrt(sum((v - m) ** 2 for v in values) / len(values))
+        for start, d in items:
+            if sd > 0 and d > m + 3 * sd + 1e-9:
+                want[(line, start)] = round((d - m) / sd, 4)
+    got = {(r.headsign, r.window_start): round(r.z, 4) for r in ld.delay_anomaly_windows(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_bad_record_quarantine(spark, data_dir, direct):
+    want = set()
+    for snap in load(data_dir, "feed_snapshots"):
+        reason = decode_payload(snap["content"])["error_reason"]
+        if reason:
+            want.add(("feed_snapshots", snap["path"], reason))
+    for table in ("delay_topic", "post_topic"):
+        seen = set()
+        for rec in load(data_dir, table):
+            loc = f"{rec['partition']}:{rec['offset']}"
+            if loc in seen:
+                continue
+            seen.add(loc)
+            value = rec["value"]
+            try:
+                is_object = value is not None and isinstance(json.loads(value.decode()), dict)
+            except ValueError:
+                is_object = False
+            key = None if rec["key"] is None else rec["key"].decode()
+            if value is None:
+                want.add((table, loc, "null_value"))
+            elif not is_object:
+                want.add((table, loc, "malformed_json"))
+            elif table == "post_topic" and not (key and re.fullmatch(r"-?[0-9]+", key)
+                                                 and -2**63 <= int(key) < 2**63):
+                want.add((table, loc, "bad_key"))
+    got = {(r.source, r.locator, r.reason) for r in tr.bad_record_quarantine(spark, data_dir).collect()}
+    assert got == want
