@@ -7,19 +7,24 @@ A mention rule needs the ``@handle`` token, a hashtag rule the ``#tag`` token an
 rule every keyword as a token, in any order.  Case never matters; there is no stemming.
 Null text has no tokens and matches nothing.
 
-Everything is a built-in Column expression, so matching runs inside whole-stage code
-generation.  A cheap substring test guards the regular expression: a rule can only match
-when each of its terms occurs in the lower-cased text.
+A term is a token exactly when it occurs in the lower-cased text with no letter, digit or
+underscore right before or after it (for ``@x`` and ``#x`` that also means the sign does not
+follow such a character).  So a rule is a conjunction of one regular-expression test per
+term with look-behind and look-ahead: no token array is built, every rule is a plain
+predicate that the optimizer can push down to the scan, and everything runs inside
+whole-stage code generation.  A cheap substring test guards each regular expression.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"(?:(?<![\p{L}\p{N}_])[@#])?[\p{L}\p{N}_]+"
+_WORD = r"[\p{L}\p{N}_]"
 
 
 @dataclass(frozen=True)
@@ -72,15 +77,27 @@ def _could_match(low: Column, rule: Rule) -> Column:
     return cond
 
 
-def rule_matches(text: Column, rule: Rule, toks: Column | None = None) -> Column:
+def _is_word(text: str) -> bool:
+    return bool(text) and all(ch == "_" or unicodedata.category(ch)[0] in "LN" for ch in text)
+
+
+def term_is_token(low: Column, term: str) -> Column:
+    """True when the lower-cased text ``low`` has ``term`` (a word, ``@word`` or ``#word``)
+    as a token.  A term that no token can equal never matches."""
+    word = term[1:] if term[:1] in "@#" else term
+    if not _is_word(word):
+        return F.lit(False)
+    pattern = f"(?<!{_WORD})\\Q{term}\\E(?!{_WORD})"
+    return low.contains(term) & low.rlike(pattern)
+
+
+def rule_matches(text: Column, rule: Rule) -> Column:
     """True when ``rule`` matches ``text``; false for null text."""
-    toks = tokens(text) if toks is None else toks
-    if rule.terms:
-        needed = F.array(*[F.lit(t) for t in rule.terms])
-        hit = F.size(F.array_except(needed, toks)) == 0
-    else:
-        hit = F.lit(True)
-    return F.coalesce(text.isNotNull() & _could_match(lowered(text), rule) & hit, F.lit(False))
+    low = lowered(text)
+    hit = F.lit(True)
+    for term in rule.terms:
+        hit = hit & term_is_token(low, term)
+    return F.coalesce(text.isNotNull() & hit, F.lit(False))
 
 
 def mentions(text: Column, handle: str = DEFAULT_HANDLE) -> Column:
@@ -98,52 +115,28 @@ def has_keywords(text: Column, words: tuple[str, ...] = ("mrr", "delay")) -> Col
     return rule_matches(text, Rule.keywords(0, *words))
 
 
-def _candidate(low: Column, rules: tuple[Rule, ...]) -> Column:
-    cond = F.lit(False)
-    for rule in rules:
-        cond = cond | _could_match(low, rule)
-    return cond
-
-
-def _rule_numbers(text: Column, toks: Column, rules: tuple[Rule, ...]) -> Column:
-    hits = [F.when(F.coalesce(rule_matches(text, rule, toks), F.lit(False)), F.lit(rule.number))
-            for rule in rules]
-    return F.sort_array(F.array_compact(F.array(*hits)))
-
-
 def matched_rules(text: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
-    """Ascending numbers of the rules ``text`` matches (empty when none or no rules).
-
-    Tokens are computed only when some rule's terms all occur in the text.  On a DataFrame,
-    ``with_rule_matches`` computes them once per row.
-    """
+    """Ascending numbers of the rules ``text`` matches (empty when none or no rules)."""
     if not rules:
         return F.array().cast("array<int>")
-    toks = F.when(text.isNotNull() & _candidate(lowered(text), rules), tokens(text))
-    return _rule_numbers(text, toks, rules)
+    hits = [F.when(rule_matches(text, rule), F.lit(rule.number)) for rule in rules]
+    return F.sort_array(F.array_compact(F.array(*hits)))
 
 
 def any_rule(text: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
     """True when at least one rule matches."""
-    if not rules:
-        return F.lit(False)
-    return F.size(matched_rules(text, rules)) > 0
+    cond = F.lit(False)
+    for rule in rules:
+        cond = cond | rule_matches(text, rule)
+    return cond
 
 
 def with_rule_matches(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES,
                       out: str = "rules") -> DataFrame:
-    """Add ``out``: the ascending numbers of the rules each row's ``text`` matches.
-
-    The token array is its own projection, computed once per row and only for rows whose
-    lower-cased text holds every term of some rule; every rule then reads that one array.
-    """
-    if not rules:
-        return df.withColumn(out, F.array().cast("array<int>"))
-    col = F.col(text)
-    staged = df.withColumn("_tokens", F.when(col.isNotNull() & _candidate(lowered(col), rules), tokens(col)))
-    return staged.withColumn(out, _rule_numbers(col, F.col("_tokens"), rules)).drop("_tokens")
+    """Add ``out``: the ascending numbers of the rules each row's ``text`` matches."""
+    return df.withColumn(out, matched_rules(F.col(text), rules))
 
 
 def matching_rows(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
     """Rows whose ``text`` matches at least one rule (columns unchanged)."""
-    return with_rule_matches(df, text, rules, "_rules").where(F.size("_rules") > 0).drop("_rules")
+    return df.where(any_rule(F.col(text), rules))

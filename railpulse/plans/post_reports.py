@@ -16,12 +16,15 @@ from railpulse.sources.tables import read_table
 
 
 def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raw posts (rows equal in id are copies, so one per id)."""
-    return read_table(spark, data_dir, "post_archive").dropDuplicates(["id"])
+    """The raw post archive.  Rows equal in id are exact copies, so jobs filter first and
+    collapse copies afterwards, shuffling only the rows they keep."""
+    return read_table(spark, data_dir, "post_archive")
 
 
 def _filtered(posts: DataFrame, cond) -> DataFrame:
-    return posts.where(cond).select("id", "created_at", "text")
+    # Copies of a post are equal in every column: a hash aggregate on the kept columns
+    # collapses them after the filter.
+    return posts.where(cond).select("id", "created_at", "text").distinct()
 
 
 def post_mention_filter(spark: SparkSession, data_dir: str, handle: str = R.DEFAULT_HANDLE) -> DataFrame:
@@ -45,13 +48,16 @@ def with_rules(posts: DataFrame, rules: tuple[R.Rule, ...] = R.DEFAULT_RULES) ->
     return R.with_rule_matches(posts, "text", rules)
 
 
-def matching_posts(posts: DataFrame, rules: tuple[R.Rule, ...] = R.DEFAULT_RULES) -> DataFrame:
-    """Posts that match at least one rule, with their ``rules``.
+def matching_posts(posts: DataFrame, rules: tuple[R.Rule, ...] = R.DEFAULT_RULES,
+                   columns: tuple[str, ...] = ("id", "author_id", "created_at", "text")) -> DataFrame:
+    """Posts that match at least one rule: ``columns`` (which include ``text``) and their
+    ``rules``, one row per id.
 
-    Rule matching is a narrow projection; de-duplicating by id happens after the filter, so
-    only matching posts are shuffled.
+    The rule test is a predicate pushed to the scan; copies of a post (equal in every
+    column) collapse after the filter, so only matching posts are shuffled.
     """
-    return with_rules(posts, rules).where(F.size("rules") > 0).dropDuplicates(["id"])
+    kept = posts.where(R.any_rule(F.col("text"), rules)).select(*columns).distinct()
+    return with_rules(kept, rules)
 
 
 def post_rule_matches(spark: SparkSession, data_dir: str,
