@@ -236,24 +236,59 @@ def cancellation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_snapshots_of(snaps: DataFrame) -> DataFrame:
     """Polls whose non-empty payload equals the feed's previous poll byte for byte.
 
-    Payloads are compared by length and SHA-256 digest, so the sort per feed moves 40 bytes
-    per poll instead of the payload.
+    Payloads are compared by length and SHA-256 digest, so no payload is sorted.  Polls are
+    ordered inside (feed, day) partitions, and a small table with one row per feed and day
+    links each day to the feed's previous polled day: the first poll of a day is compared
+    with the last poll before it, and a run of identical polls that spans days carries its
+    length over.  No task orders more than one feed-day of polls.
     """
     polls = snaps.where(~F.col("is_retry")).select(
-        "path", "feed", "event_time",
+        "path", "feed", "event_time", F.to_date("event_time").alias("_day"),
         F.when(F.length("content") > 0, F.concat(F.sha2("content", 256), F.lit(":"),
                                                   F.length("content").cast("string"))).alias("digest"))
-    w = Window.partitionBy("feed").orderBy("event_time", "path")
-    flagged = polls.select(
-        "*", F.lag("digest").over(w).alias("_prev_digest"),
-        F.lag("event_time").over(w).alias("previous_event_time"))
-    repeat = F.col("digest").isNotNull() & (F.col("digest") == F.col("_prev_digest"))
-    runs = flagged.withColumn("_repeat", F.coalesce(repeat, F.lit(False))).withColumn(
-        "_run", F.sum(F.when(F.col("_repeat"), 0).otherwise(1)).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    rw = Window.partitionBy("feed", "_run").orderBy("event_time", "path")
-    return runs.withColumn("run_length", F.row_number().over(rw).cast("int")).where("_repeat").select(
-        "path", "feed", "event_time", "previous_event_time", "run_length")
+    in_day = Window.partitionBy("feed", "_day").orderBy("event_time", "path")
+    ranked = polls.select("*", F.lag("digest").over(in_day).alias("_prev_digest"),
+                          F.lag("event_time").over(in_day).alias("_prev_time"),
+                          F.row_number().over(in_day).alias("_pos"))
+
+    # The feed's previous polled day, for the first poll of each day.
+    order = F.struct("event_time", "path")
+    days = ranked.groupBy("feed", "_day").agg(
+        F.max_by(F.struct("digest", "event_time"), order).alias("_last"), F.count("*").alias("_n"))
+    by_day = Window.partitionBy("feed").orderBy("_day")
+    links = days.select("feed", "_day", "_n",
+                        F.lag("_last.digest").over(by_day).alias("_day_prev_digest"),
+                        F.lag("_last.event_time").over(by_day).alias("_day_prev_time"))
+    linked = ranked.join(bounded_broadcast(links), ["feed", "_day"])
+    first = F.col("_pos") == 1
+    prev_digest = F.when(first, F.col("_day_prev_digest")).otherwise(F.col("_prev_digest"))
+    flagged = linked.select(
+        "path", "feed", "event_time", "_day", "_pos", "_n",
+        F.when(first, F.col("_day_prev_time")).otherwise(F.col("_prev_time")).alias("previous_event_time"),
+        F.coalesce(F.col("digest").isNotNull() & (F.col("digest") == prev_digest), F.lit(False)).alias("_repeat"))
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = flagged.withColumn("_run_start", F.max(F.when(~F.col("_repeat"), F.col("_pos"))).over(so_far))
+
+    # Length of the run that ends each day; a day without a break continues the run before it.
+    ends = runs.groupBy("feed", "_day").agg(F.first("_n").alias("_n"),
+                                             F.max(F.when(~F.col("_repeat"), F.col("_pos"))).alias("_last_break"))
+    breaks = F.col("_last_break").isNotNull()
+    grouped = ends.withColumn("_group", F.sum(breaks.cast("int")).over(
+        by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    in_group = Window.partitionBy("feed", "_group")
+    before = in_group.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    tails = grouped.select(
+        "feed", "_day", breaks.alias("_breaks"), "_n", "_last_break",
+        F.max(F.when(breaks, F.col("_n") - F.col("_last_break") + 1)).over(in_group).alias("_anchor_tail"),
+        F.coalesce(F.sum(F.when(~breaks, F.col("_n"))).over(before), F.lit(0)).alias("_carried_n"))
+    trailing = F.when(F.col("_breaks"), F.col("_n") - F.col("_last_break") + 1) \
+        .otherwise(F.col("_anchor_tail") + F.col("_carried_n") + F.col("_n"))
+    carries = tails.select("feed", "_day", F.lag(trailing).over(by_day).alias("_carry"))
+    with_carry = runs.join(bounded_broadcast(carries), ["feed", "_day"])
+    length = F.when(F.col("_run_start").isNull(), F.col("_carry") + F.col("_pos")) \
+        .otherwise(F.col("_pos") - F.col("_run_start") + 1)
+    return with_carry.where("_repeat").select(
+        "path", "feed", "event_time", "previous_event_time", length.cast("int").alias("run_length"))
 
 
 def stale_snapshot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
