@@ -14,6 +14,9 @@ from railpulse.functions.columns import from_epoch_ms
 
 SNAPSHOT_COLUMNS = ["path", "modification_time", "length", "content"]
 
+# The fixed columns of Spark's binaryFile source; a file stream needs them declared.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def poll_time(path: Column) -> Column:
     """Event time of a poll file: the epoch milliseconds in its file name."""
@@ -52,7 +55,8 @@ def read_snapshot_files(spark: SparkSession, landing_dir: str, stream: bool = Fa
     give the same rows.  A stream picks up files in landing order (oldest first).
     """
     if stream:
-        reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.pb") \
+        reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA) \
+            .option("pathGlobFilter", "*.pb") \
             .option("recursiveFileLookup", "true").option("latestFirst", "false")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -56,5 +56,4 @@ def publish_to_kafka(records: DataFrame, servers: str, topic: str) -> None:
 
 def read_records(spark, out_dir: str) -> DataFrame:
     """All records the producer wrote so far."""
-    return spark.read.parquet(f"{out_dir}/records").drop("batch_id").withColumn(
-        "key", F.col("key"))
+    return spark.read.parquet(f"{out_dir}/records").drop("batch_id")
