@@ -60,3 +60,45 @@ def test_post_upsert_stream_restarts_idempotently(spark, small_dir, scratch_dir)
     got = sorted((r.tweet_id, r.tweet_text) for r in jdbc.read_table(spark, url, "posts-01").collect())
     want = sorted((r.tweet_id, r.tweet_text) for r in pr.post_end_to_end(spark, small_dir).collect())
     assert got == want
+
+
+def test_post_topic_stream_to_table(spark, small_dir, scratch_dir):
+    from railpulse.plans import topic_reports as tr
+
+    src = os.path.join(scratch_dir, "topic")
+    envelope = spark.read.parquet(os.path.join(small_dir, "post_topic.parquet"))
+    envelope.write.parquet(os.path.join(src, "part0"))
+    envelope.write.parquet(os.path.join(src, "part1"))  # every record delivered twice
+    url = f"jdbc:derby:memory:q{uuid.uuid4().hex[:12]};create=true"
+    stream = spark.readStream.schema(envelope.schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(src)
+    post_stream.start_topic_to_table(stream, url, "posts-01", os.path.join(scratch_dir, "ckpt"),
+                                     trigger={"availableNow": True}).awaitTermination()
+    got = sorted((r.tweet_id, r.created_date, r.tweet_text)
+                 for r in jdbc.read_table(spark, url, "posts-01").collect())
+    want = sorted(tuple(r) for r in tr.post_topic_to_post_table(spark, small_dir).collect())
+    assert got == want
+
+
+def test_post_volume_stream_counts_each_id_once(spark, small_dir, scratch_dir):
+    src = os.path.join(scratch_dir, "posts")
+    archive = spark.read.parquet(os.path.join(small_dir, "post_archive.parquet"))
+    archive.write.parquet(os.path.join(src, "part0"))
+    stream = spark.readStream.schema(archive.schema).option("recursiveFileLookup", "true").parquet(src)
+    out = os.path.join(scratch_dir, "volume")
+
+    def on_batch(rows, batch_id):
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
+
+    query = post_stream.post_volume_stream(stream).writeStream.outputMode("update").foreachBatch(on_batch) \
+        .option("checkpointLocation", os.path.join(scratch_dir, "ckpt")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    # One micro-batch holds every post and the watermark only moves between batches, so no
+    # post is refused: the counts are the distinct matching ids of every window.
+    from railpulse.operators import rules as R
+    from railpulse.operators import windows as win
+
+    got = {r.window_start: r.posts for r in spark.read.parquet(out).collect()}
+    dated = R.matching_rows(archive.where(F.col("created_at").isNotNull()))
+    counts = win.with_windows(dated, "created_at").groupBy("window_start").agg(F.count_distinct("id").alias("n"))
+    assert got == {r.window_start: r.n for r in counts.collect()}
