@@ -11,6 +11,7 @@ import pytest
 
 from railpulse.plans import feed_reports as fr
 from railpulse.plans import post_reports as pr
+from railpulse.plans import stages as st
 from railpulse.plans import topic_reports as tr
 
 TABLES = ["feed_snapshots", "stops_file", "trips_file", "delay_topic", "post_topic", "post_archive"]
@@ -36,6 +37,19 @@ CASES = {
     "post_volume_windows": (pr.post_volume_windows, pr.WINDOWED_POST_VOLUME_SQL, ["window_start"]),
     "post_archive_to_post_topic": (pr.post_archive_to_post_topic, pr.POST_TOPIC_RECORDS_SQL, ["TWEET_ID"]),
     "complaints_vs_delay_hourly": (pr.complaints_vs_delay_hourly, pr.COMPLAINTS_AND_DELAY_SQL, ["hour"]),
+    "stops_scan": (st.stops_scan, st.STOP_NAMES_SQL, ["stop_id"]),
+    "trips_scan": (st.trips_scan, st.TRIP_LINES_SQL, ["trip_id"]),
+    "post_scan": (st.post_scan, st.POSTS_WITH_ARRIVAL_SQL, ["id"]),
+    "post_project": (st.post_project, st.POST_SHAPE_SQL, ["tweet_id"]),
+    "post_ruleset_filter": (st.post_ruleset_filter, st.RULESET_POSTS_SQL, ["id"]),
+    "epoch_millis_to_timestamp": (st.epoch_millis_to_timestamp, st.POLL_TIMES_SQL, ["path"]),
+    "dimension_last_wins": (st.dimension_last_wins, st.CURRENT_DIMENSIONS_SQL, ["file", "id"]),
+    "record_event_time": (st.record_event_time, st.RECORD_TIMES_SQL, ["partition", "offset"]),
+    "window_bounds": (st.window_bounds, st.RECORD_WINDOWS_SQL, ["partition", "offset", "window_start"]),
+    "avg_delay_by_line": (st.avg_delay_by_line, st.LINE_MEANS_SQL, ["headsign", "window_start"]),
+    "latest_event_time": (st.latest_event_time, st.NEWEST_EVENT_SQL, ["headsign", "window_start"]),
+    "topk_per_group": (st.topk_per_group, st.TOP_THREE_DELAYS_SQL, ["headsign", "window_start"]),
+    "line_delay_table": (st.line_delay_table, tr.TOPIC_LINE_DELAYS_SQL, ["headsign", "window_start"]),
     "post_topic_versions": (tr.post_topic_versions, tr.POST_VERSIONS_SQL, ["tweet_id"]),
     "post_topic_to_post_table": (tr.post_topic_to_post_table, tr.CURRENT_POSTS_SQL, ["tweet_id"]),
     "post_mention_filter": (pr.post_mention_filter, pr.MENTION_POSTS_SQL, ["id"]),
