@@ -31,14 +31,24 @@ def require_columns(df: DataFrame, columns: list[str], what: str) -> None:
 def _file_order(df: DataFrame, name: str) -> DataFrame:
     """Number the rows in file order: by file path, then position inside the file.
 
-    For one file the number is the file line (the header is line 1).  A schedule file is
-    small and static (one row per stop or trip of a network), so the numbering sorts it in
-    one task; the feed and post tables never pass through here.
+    For one file the number is the file line (the header is line 1); further files continue
+    the count in path order.  No task sees the whole file: each split of a file is read in
+    order by one task, so a row's place inside its split is its id minus the split's first
+    id.  Only one row per split (its row count) is brought together to work out where each
+    split starts, and that table grows with the number of splits, not with the rows.
     """
-    order = Window.orderBy(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-                           F.col("_mono"))
-    return df.withColumn("_mono", F.monotonically_increasing_id()) \
-        .withColumn(name, (F.row_number().over(order) + 1).cast("long")).drop("_mono")
+    rows = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_mono"))
+    splits = rows.groupBy("_file", "_block").agg(F.count("*").alias("_rows"),
+                                                 F.min("_mono").alias("_first"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("_file", "_block", "_first",
+                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    numbered = rows.join(starts, ["_file", "_block"])
+    return numbered.withColumn(
+        name, (F.col("_start") + F.col("_mono") - F.col("_first") + 2).cast("long")).drop(
+        "_file", "_block", "_mono", "_first", "_start")
 
 
 def read_stops_csv(spark: SparkSession, path: str) -> DataFrame:

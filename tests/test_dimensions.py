@@ -63,3 +63,20 @@ def test_missing_column_is_reported(spark, scratch_dir):
         assert "trip_id" in str(err)
     else:
         raise AssertionError("a trips file without trip_id must be refused")
+
+
+def test_line_numbers_survive_split_files(spark, scratch_dir):
+    # A made-up stops file large enough to be read in many splits; every stop_id is the
+    # line it sits on, so each row's line number can be checked against its id.
+    lines = ["stop_id,stop_name"] + [f"{n},Stop {n}" for n in range(2, 3002)]
+    path = write(scratch_dir, "many_stops.txt", "\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        stops = D.read_stops_csv(spark, path)
+        assert stops.rdd.getNumPartitions() > 5
+        rows = stops.select("line_no", "stop_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 3000
+    assert all(r.line_no == int(r.stop_id) for r in rows)
