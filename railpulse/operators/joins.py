@@ -22,3 +22,15 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if dim.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim
+
+
+def runtime_sized(side: DataFrame) -> DataFrame:
+    """A join side computed from the data itself (an aggregate, a window over one).
+
+    Counting such a side before the join would run its whole upstream scan and shuffle a
+    second time.  It is left to adaptive execution instead: the side's shuffle output is
+    measured when it materializes, and the join becomes a broadcast hash join only when
+    that measured size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
+    otherwise it stays a shuffled join.
+    """
+    return side

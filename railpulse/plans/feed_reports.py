@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railpulse.functions.columns import seconds_between
 from railpulse.functions.trip_update_json import trip_update_to_json
 from railpulse.operators import feed as feed_ops
-from railpulse.operators.joins import bounded_broadcast
+from railpulse.operators.joins import bounded_broadcast, runtime_sized
 from railpulse.sources import dimensions
 from railpulse.sources.gtfs_rt import decode_feed
 from railpulse.sources.snapshots import with_poll_columns
@@ -259,7 +259,7 @@ def stale_snapshots_of(snaps: DataFrame) -> DataFrame:
     links = days.select("feed", "_day", "_n",
                         F.lag("_last.digest").over(by_day).alias("_day_prev_digest"),
                         F.lag("_last.event_time").over(by_day).alias("_day_prev_time"))
-    linked = ranked.join(bounded_broadcast(links), ["feed", "_day"])
+    linked = ranked.join(runtime_sized(links), ["feed", "_day"])
     first = F.col("_pos") == 1
     prev_digest = F.when(first, F.col("_day_prev_digest")).otherwise(F.col("_prev_digest"))
     flagged = linked.select(
@@ -284,7 +284,7 @@ def stale_snapshots_of(snaps: DataFrame) -> DataFrame:
     trailing = F.when(F.col("_breaks"), F.col("_n") - F.col("_last_break") + 1) \
         .otherwise(F.col("_anchor_tail") + F.col("_carried_n") + F.col("_n"))
     carries = tails.select("feed", "_day", F.lag(trailing).over(by_day).alias("_carry"))
-    with_carry = runs.join(bounded_broadcast(carries), ["feed", "_day"])
+    with_carry = runs.join(runtime_sized(carries), ["feed", "_day"])
     length = F.when(F.col("_run_start").isNull(), F.col("_carry") + F.col("_pos")) \
         .otherwise(F.col("_pos") - F.col("_run_start") + 1)
     return with_carry.where("_repeat").select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railpulse.operators import windows as win
-from railpulse.operators.joins import bounded_broadcast
+from railpulse.operators.joins import runtime_sized
 from railpulse.plans import feed_reports as fr
 
 
@@ -88,7 +88,7 @@ def delay_anomalies_of(line_delays: DataFrame, sigmas: float = 3.0) -> DataFrame
     joined back (one row per line)."""
     stats = line_delays.where(F.col("delay").isNotNull()).groupBy("headsign").agg(
         F.avg("delay").alias("line_mean"), F.stddev_pop("delay").alias("line_std"))
-    joined = line_delays.join(bounded_broadcast(stats), "headsign")
+    joined = line_delays.join(runtime_sized(stats), "headsign")
     return joined.where((F.col("line_std") > 0)
                         & (F.col("delay") > F.col("line_mean") + sigmas * F.col("line_std"))).select(
         "headsign", "window_start", "delay", "line_mean", "line_std",
@@ -130,7 +130,7 @@ def forecast_of(line_delays: DataFrame, step_minutes: int = 15) -> DataFrame:
     intercept = F.when((F.col("n") >= 3) & (F.col("vx") > 0),
                        F.col("my") - slope * F.col("mx")).otherwise(F.lit(0.0))
     model = fit.select("headsign", slope.alias("b"), intercept.alias("a"), F.col("n").alias("pairs"))
-    scored = pairs.join(bounded_broadcast(model), "headsign", "left")
+    scored = pairs.join(runtime_sized(model), "headsign", "left")
     return scored.select(
         "headsign", (F.col("window_start") + step).alias("forecast_window_start"),
         F.col("delay").alias("last_delay"),
