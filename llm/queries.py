@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import benchmark_overlap, exact_copies, language_id, mixing, secrets, similar_documents, subword_classifier
+from llm import benchmark_overlap, exact_copies, language_id, mixing, repeated_passages, secrets, similar_documents, subword_classifier
 from llm.ngram_features import FeatureSet
 from llm.similar_documents import SimilaritySettings
 from llm.subword_classifier import TrainingSettings
@@ -67,6 +67,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("text_spans", 256).alias("base_sha256"), F.col("text_spans").alias("spans"))
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur elsewhere too."""
+    left = repeated_passages.without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the copy that stays, white space aside."""
     return exact_copies.copy_groups(read_table(spark, data_dir, "documents"))

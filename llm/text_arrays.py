@@ -57,7 +57,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
+def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS) -> Iterator[Chunk]:
     """Cut a text column into chunks of whole texts; a null text counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -68,7 +68,7 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
     row = 0
     while row < len(column):
         stop = int(np.searchsorted(offsets, offsets[row] + max_bytes, side="right")) - 1
-        stop = min(max(stop, row + 1), row + CHUNK_ROWS, len(column))
+        stop = min(max(stop, row + 1), row + max_rows, len(column))
         part = offsets[row:stop + 1]
         yield Chunk(row, data[part[0]:part[-1]], part - part[0])
         row = stop
