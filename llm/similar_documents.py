@@ -7,10 +7,11 @@ same n-grams in both sets, and each such part gives both sets the same signature
 signs only the ``k + 1`` fullest.  That loses nothing: the fullest of the equal parts is among them
 in both sets, and it spares signatures that rest on one or two common n-grams.
 
-Sets that share a signature form families; inside a family, similar sets are found exactly, by
-comparing those that share one of their rarest n-grams.  Large families are compared block by block.
-Equal sets count as one throughout, so copies cost nothing more.  No step holds more than a block of
-a family, and nothing but counts reaches Spark's driver.
+The least set of those that share a signature is their hub, so two similar sets always have a hub in
+common.  Around each hub similar sets are found exactly, by comparing those that share one of their
+rarest n-grams.  Large groups are compared block by block.  Equal sets count as one throughout, so
+copies cost nothing more.  No task holds more than two blocks, and nothing but counts reaches Spark's
+driver.
 
 Texts are lower-cased (A-Z).  A text with fewer words than an n-gram has one n-gram, all of it.  Null
 and empty texts have none and are linked with nothing.  Rows repeated under one id are linked with
@@ -158,8 +159,8 @@ def similar_groups(docs: DataFrame, settings: SimilaritySettings = SimilaritySet
                 ngrams, bounds = ngram_sets(chunk, size)
                 names.append(set_names(ngrams, bounds))
                 sizes.append(np.diff(bounds))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(names)), pa.array(np.concatenate(sizes))],
-                                             names=["id", "node", "size"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(np.concatenate(names)), pa.array(np.concatenate(sizes))],
+                                             names=["id", "text_hash", "node", "size"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies sign once in a task; forgetting some only repeats rows
@@ -175,12 +176,12 @@ def similar_groups(docs: DataFrame, settings: SimilaritySettings = SimilaritySet
                 found, owner = signatures(ngrams, bounds, percent)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(names[new][owner])], names=["signature", "node"])
 
-    sets = stored(texts.mapInArrow(describe, f"id {id_type}, node long, size long"), "sets")
+    hashed = texts.select("id", "text", F.xxhash64("text").alias("text_hash"))
+    sets = stored(hashed.mapInArrow(describe, f"id {id_type}, text_hash long, node long, size long"), "sets")
     signed = texts.select("id", "text").mapInArrow(sign, "signature long, node long")
     hub = F.min("node").over(Window.partitionBy("signature"))
-    families = connected_components(signed.withColumn("hub", hub).where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    links = _links_in_families(texts, id_type, sets, stored(families, "families"), settings)
-    joined = connected_components(links)
+    edges = stored(signed.withColumn("hub", hub).where("node <> hub").select("node", "hub").distinct(), "shared-signatures")
+    joined = connected_components(_similar_around_hubs(texts, sets, edges, settings))
 
     own = sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = own.where("size > 0").groupBy("component").agg(F.min("id").alias("least_id"))
@@ -189,48 +190,42 @@ def similar_groups(docs: DataFrame, settings: SimilaritySettings = SimilaritySet
         F.when(F.col("size") > 0, F.col("least_id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _links_in_families(texts: DataFrame, id_type: str, sets: DataFrame, families: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    """Similar sets of every family, as links that join them."""
+def _similar_around_hubs(texts: DataFrame, sets: DataFrame, edges: DataFrame, settings: SimilaritySettings) -> DataFrame:
+    """Similar sets among those that ``edges`` tie to one hub, as links that join them."""
     percent, room = settings.percent, settings.block_ngrams
     # One document stands for all with the same set.
-    members = (sets.join(families, "node").groupBy("component", "node", "size").agg(F.min("id").alias("member")))
-    weights = members.groupBy("component").agg(F.sum("size").alias("weight"))
+    members = (sets.groupBy("node").agg(F.min("size").alias("size"), F.min(F.struct("id", "text_hash")).alias("first"))
+               .select("node", "size", F.col("first.id").alias("member"), F.col("first.text_hash").alias("text_hash")))
+    around = edges.select("node", "hub").union(edges.select("hub", "hub")).distinct().join(members, "node")
+    weights = stored(around.groupBy("hub").agg(F.sum("size").alias("weight")), "hubs")
     total = weights.agg(F.sum("weight")).first()[0] or 0
     blocks = F.ceil(F.col("weight") / room)
-    members = members.join(weights, "component").select(
-        "node", "member", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block"))
-
-    def with_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                ngrams, bounds = ngram_sets(chunk, settings.ngram_words)
-                lists = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(ngrams.view(np.int64))).cast(pa.list_(pa.int64()))
-                part = batch.slice(chunk.first, chunk.rows)
-                names = pa.array(set_names(ngrams, bounds))
-                yield pa.RecordBatch.from_arrays([names, *part.columns[1:], lists], names=["found", "node", "component", "blocks", "block", "ngrams"])
+    members = around.join(weights, "hub").groupBy("node", "member", "text_hash").agg(F.collect_list(F.struct(
+        "hub", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block"))).alias("hubs"))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("node", "ascending")]).combine_chunks()
-        component, node = table["component"].to_numpy(), table["node"].to_numpy()
-        lists = table["ngrams"].combine_chunks()
-        ngrams, bounds = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
-        cuts = np.concatenate(([0], np.flatnonzero(component[1:] != component[:-1]) + 1, [len(node)]))
+        table = table.sort_by([("hub", "ascending"), ("node", "ascending")])
+        hub, node = table["hub"].to_numpy(), table["node"].to_numpy()
+        found = [ngram_sets(chunk, settings.ngram_words) for chunk in chunks(table["text"])]
+        ngrams = np.concatenate([own for own, _ in found])
+        sizes = np.concatenate([np.diff(bounds) for _, bounds in found])
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        cuts = np.concatenate(([0], np.flatnonzero(hub[1:] != hub[:-1]) + 1, [len(node)]))
         pairs = [(node[low + a], node[low + b]) for low, high in zip(cuts[:-1], cuts[1:])
                  for a, b in similar_sets(ngrams[bounds[low]:bounds[high]], bounds[low:high + 1] - bounds[low], percent)]
         a, b = zip(*pairs) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    held = (texts.join(members, F.col("id").eqNullSafe(F.col("member")))
-            .select("text", "node", "component", "blocks", "block")
-            .mapInArrow(with_ngrams, "found long, node long, component long, blocks long, block long, ngrams array<long>")
-            .where("found = node").drop("found"))
-    # Small families share tasks; a family of several blocks gets a task for each pair of them.
-    other = F.explode(F.expr("sequence(0L, blocks - 1)"))
-    alone = held.select("node", "component", "ngrams", "blocks", "block", other.alias("other"))
-    shared = F.pmod(F.xxhash64("component"), F.lit(total // room + 1))
-    task = F.when(F.col("blocks") == 1, F.struct(shared.alias("family"), F.lit(-1).cast("long").alias("low"), F.lit(-1).cast("long").alias("high"))) \
-        .otherwise(F.struct(F.col("component").alias("family"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    return alone.select(task.alias("task"), "node", "component", "ngrams").groupBy("task").applyInArrow(compare, "a long, b long")
+    # Texts travel rather than their n-grams: they take less than half the room.  Another text under
+    # the same id has another set and drops out.
+    held = (texts.join(members, F.col("id").eqNullSafe(F.col("member")) & (F.xxhash64("text") == F.col("text_hash")))
+            .select("text", "node", F.inline("hubs")))
+    # Small groups share tasks; a group of several blocks gets a task for each pair of them.
+    placed = held.select("node", "text", "hub", "blocks", "block", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    shared = F.pmod(F.xxhash64("hub"), F.lit(total // room + 1))
+    task = F.when(F.col("blocks") == 1, F.struct(shared.alias("group"), F.lit(-1).cast("long").alias("low"), F.lit(-1).cast("long").alias("high"))) \
+        .otherwise(F.struct(F.col("hub").alias("group"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return placed.select(task.alias("task"), "node", "hub", "text").groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def without_similar(docs: DataFrame, settings: SimilaritySettings = SimilaritySettings(), id_column: str = "doc_id",
