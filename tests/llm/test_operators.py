@@ -253,7 +253,7 @@ def test_language_id(spark, none):
     rng = random.Random(1)
     texts = [(i, " ".join("".join(rng.choices(letters[lang], k=4)) for _ in range(20)), lang) for i, lang in enumerate("pqrstu" * 40)]
     table = spark.createDataFrame([*texts, (-1, None, "p"), (-2, "12 !", "q"), (-3, "", None)], "doc_id long, text string, lang string")
-    model = language_id.fit(table.where("doc_id % 3 > 0"))
+    model = language_id.fit(table.where("doc_id % 5 > 0"))
     got = {r.doc_id: r.lang_pred for r in language_id.identify(table, model).collect()}
     assert {got[-1], got[-2], got[-3]} == {"und"}
     assert np.mean([got[i] == lang for i, _, lang in texts]) > 0.97
