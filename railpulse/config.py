@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,16 @@ def apply_session_defaults(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder.  Raises when the setting is missing.
+    The folder comes from ``spark.checkpoint.dir``.  Where that is unset, a session that runs in
+    this one process gets a temporary folder; on a cluster, where executors could not see such a
+    folder, a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     return os.path.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.columns import observation_id
-from railpulse.operators.joins import bounded_broadcast
 
 POLL_COLUMNS = ["path", "feed", "event_time", "modification_time"]
 
@@ -59,7 +58,7 @@ def with_headsign(updates: DataFrame, trips: DataFrame) -> DataFrame:
     broadcast when its size is within the checked bound.
     """
     dim = trips.select("trip_id", "headsign", F.col("route_id").alias("trip_route_id"))
-    return updates.join(bounded_broadcast(dim), "trip_id", "inner")
+    return updates.join(dim, "trip_id", "inner")
 
 
 def kept_trip_updates(decoded: DataFrame, trips: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def valid_stop_updates(kept: DataFrame, stops: DataFrame) -> DataFrame:
         F.col("stop.arrival.delay").cast("long").alias("delay"),
         F.col("stop.arrival.time").alias("arrival_epoch"),
     )
-    dim = bounded_broadcast(stops.select("stop_id", "stop_name"))
+    dim = stops.select("stop_id", "stop_name")
     return flat.join(dim, "stop_id", "inner").withColumn(
         "id", observation_id(F.col("trip_id"), F.col("stop_name")))
 

@@ -63,20 +63,6 @@ def lowered(text: Column) -> Column:
     return F.lower(text)
 
 
-def tokens(text: Column) -> Column:
-    """The token array of ``text`` (null for null text), bare words of @/# tokens added."""
-    raw = F.regexp_extract_all(lowered(text), F.lit(TOKEN_PATTERN), 0)
-    bare = F.transform(F.filter(raw, lambda t: t.rlike("^[@#]")), lambda t: F.substring(t, 2, 1 << 20))
-    return F.array_union(raw, bare)
-
-
-def _could_match(low: Column, rule: Rule) -> Column:
-    cond = F.lit(True)
-    for term in rule.terms:
-        cond = cond & low.contains(term)
-    return cond
-
-
 def _is_word(text: str) -> bool:
     return bool(text) and all(ch == "_" or unicodedata.category(ch)[0] in "LN" for ch in text)
 

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.config import GRACE_SECONDS, WINDOW_ADVANCE, WINDOW_SIZE
-from railpulse.operators.joins import runtime_sized
 
 LINE_DELAY_COLUMNS = ["headsign", "headsign_col", "delay", "window_start", "window_end", "window_emit"]
 
@@ -82,7 +81,7 @@ def with_grace(windowed: DataFrame, cutoffs: DataFrame, arrival: str,
     window's cutoff (or the window has none).  The cutoff table has one row per window and
     partition; adaptive execution broadcasts it when its measured size allows."""
     keys = [*(partition_cols or []), "window_start"]
-    joined = windowed.join(runtime_sized(cutoffs), keys, "left")
+    joined = windowed.join(cutoffs, keys, "left")
     ok = F.col("cutoff").isNull() | (F.col(arrival) < F.col("cutoff"))
     return joined.withColumn("accepted", ok).drop("cutoff")
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from railpulse.functions.columns import seconds_between
 from railpulse.functions.trip_update_json import trip_update_to_json
 from railpulse.operators import feed as feed_ops
-from railpulse.operators.joins import bounded_broadcast, runtime_sized
 from railpulse.sources import dimensions
 from railpulse.sources.gtfs_rt import decode_feed
 from railpulse.sources.snapshots import with_poll_columns
@@ -191,7 +190,7 @@ def unknown_trip_report_of(decoded: DataFrame, trips: DataFrame) -> DataFrame:
     """Trip ids in the feed that the schedule lacks, with polls, first and last sighting."""
     updates = feed_ops.trip_updates(good_polls(decoded)).where(
         F.col("has_trip") & F.col("trip_id").isNotNull())
-    unknown = updates.join(bounded_broadcast(trips.select("trip_id")), "trip_id", "left_anti")
+    unknown = updates.join(trips.select("trip_id"), "trip_id", "left_anti")
     return unknown.groupBy("trip_id").agg(
         F.count_distinct("path").alias("polls"),
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
@@ -208,7 +207,7 @@ def unknown_stop_report_of(decoded: DataFrame, stops: DataFrame, trips: DataFram
     updates = feed_ops.stop_updates(kept).select(
         "path", "trip_id", "event_time", F.col("stop.stop_id").alias("stop_id")).where(
         F.col("stop_id").isNotNull())
-    unknown = updates.join(bounded_broadcast(stops.select("stop_id")), "stop_id", "left_anti")
+    unknown = updates.join(stops.select("stop_id"), "stop_id", "left_anti")
     return unknown.groupBy("stop_id").agg(
         F.count("*").alias("updates"), F.count_distinct("trip_id").alias("trips"),
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
@@ -259,7 +258,7 @@ def stale_snapshots_of(snaps: DataFrame) -> DataFrame:
     links = days.select("feed", "_day", "_n",
                         F.lag("_last.digest").over(by_day).alias("_day_prev_digest"),
                         F.lag("_last.event_time").over(by_day).alias("_day_prev_time"))
-    linked = ranked.join(runtime_sized(links), ["feed", "_day"])
+    linked = ranked.join(links, ["feed", "_day"])
     first = F.col("_pos") == 1
     prev_digest = F.when(first, F.col("_day_prev_digest")).otherwise(F.col("_prev_digest"))
     flagged = linked.select(
@@ -284,7 +283,7 @@ def stale_snapshots_of(snaps: DataFrame) -> DataFrame:
     trailing = F.when(F.col("_breaks"), F.col("_n") - F.col("_last_break") + 1) \
         .otherwise(F.col("_anchor_tail") + F.col("_carried_n") + F.col("_n"))
     carries = tails.select("feed", "_day", F.lag(trailing).over(by_day).alias("_carry"))
-    with_carry = runs.join(runtime_sized(carries), ["feed", "_day"])
+    with_carry = runs.join(carries, ["feed", "_day"])
     length = F.when(F.col("_run_start").isNull(), F.col("_carry") + F.col("_pos")) \
         .otherwise(F.col("_pos") - F.col("_run_start") + 1)
     return with_carry.where("_repeat").select(

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railpulse.operators import windows as win
-from railpulse.operators.joins import runtime_sized
 from railpulse.plans import feed_reports as fr
 
+PRIOR_PAIRS = 3  # how many pairs of windows it takes to trust a forecast's own line by half
+
 
 def _archive_observations(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     from railpulse.operators.feed import observations
@@ -88,7 +89,7 @@ def delay_anomalies_of(line_delays: DataFrame, sigmas: float = 3.0) -> DataFrame
     joined back (one row per line)."""
     stats = line_delays.where(F.col("delay").isNotNull()).groupBy("headsign").agg(
         F.avg("delay").alias("line_mean"), F.stddev_pop("delay").alias("line_std"))
-    joined = line_delays.join(runtime_sized(stats), "headsign")
+    joined = line_delays.join(stats, "headsign")
     return joined.where((F.col("line_std") > 0)
                         & (F.col("delay") > F.col("line_mean") + sigmas * F.col("line_std"))).select(
         "headsign", "window_start", "delay", "line_mean", "line_std",
@@ -112,39 +113,28 @@ def stop_delay_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_of(line_delays: DataFrame, step_minutes: int = 15) -> DataFrame:
     """Forecast each line's average delay one step (15 minutes) ahead.
 
-    Per line, an AR(1) model ``delay[t+1] = a + b * delay[t]`` is fitted by least squares
-    on consecutive windows (closed-form sums in one aggregate).  Every window gets the
-    forecast for the window that starts one step later; ``actual`` holds that window's
-    delay where it exists, so the error can be measured on history.  Lines with fewer than
-    three pairs fall back to carrying the last value forward (``b = 1, a = 0``).
+    Each forecast learns from the pairs of consecutive windows that were complete when it was made:
+    a least-squares line through them, mixed with "nothing changes" in the proportion of
+    ``PRIOR_PAIRS`` to the pairs seen.  ``actual_delay`` holds the next window's delay where it
+    exists, so the error on history is that of honest forecasts.
     """
     step = F.make_dt_interval(mins=F.lit(step_minutes))
     valued = line_delays.where(F.col("delay").isNotNull()).select("headsign", "window_start", "delay")
-    nxt = valued.select("headsign", (F.col("window_start") - step).alias("window_start"),
-                        F.col("delay").alias("next_delay"))
-    pairs = valued.join(nxt, ["headsign", "window_start"], "left")
-    fit = pairs.where(F.col("next_delay").isNotNull()).groupBy("headsign").agg(
-        F.count("*").alias("n"), F.avg("delay").alias("mx"), F.avg("next_delay").alias("my"),
-        F.covar_pop("delay", "next_delay").alias("cxy"), F.var_pop("delay").alias("vx"))
-    slope = F.when((F.col("n") >= 3) & (F.col("vx") > 0), F.col("cxy") / F.col("vx")).otherwise(F.lit(1.0))
-    intercept = F.when((F.col("n") >= 3) & (F.col("vx") > 0),
-                       F.col("my") - slope * F.col("mx")).otherwise(F.lit(0.0))
-    model = fit.select("headsign", slope.alias("b"), intercept.alias("a"), F.col("n").alias("pairs"))
-    scored = pairs.join(runtime_sized(model), "headsign", "left")
-    return scored.select(
-        "headsign", (F.col("window_start") + step).alias("forecast_window_start"),
-        F.col("delay").alias("last_delay"),
-        (F.coalesce("a", F.lit(0.0)) + F.coalesce("b", F.lit(1.0)) * F.col("delay")).alias("forecast_delay"),
-        F.col("next_delay").alias("actual_delay"),
-        F.coalesce("pairs", F.lit(0)).alias("training_pairs"))
+    following = valued.select("headsign", (F.col("window_start") - step).alias("window_start"), F.col("delay").alias("next_delay"))
+    pairs = valued.join(following, ["headsign", "window_start"], "left")
+    before = Window.partitionBy("headsign").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col("next_delay").isNotNull(), F.col("delay"))
+    seen = pairs.select("*", F.count("next_delay").over(before).alias("n"), F.avg(known).over(before).alias("mean"),
+                        F.avg("next_delay").over(before).alias("next_mean"), F.var_pop(known).over(before).alias("variance"),
+                        F.covar_pop(known, F.col("next_delay")).over(before).alias("covariance"))
+    slope = F.when(F.col("variance") > 0, F.col("covariance") / F.col("variance")).otherwise(1.0)
+    learned = F.coalesce(F.col("next_mean") + slope * (F.col("delay") - F.col("mean")), F.col("delay"))
+    return seen.select(
+        "headsign", (F.col("window_start") + step).alias("forecast_window_start"), F.col("delay").alias("last_delay"),
+        ((F.col("n") * learned + PRIOR_PAIRS * F.col("delay")) / (F.col("n") + PRIOR_PAIRS)).alias("forecast_delay"),
+        F.col("next_delay").alias("actual_delay"), F.col("n").alias("training_pairs"))
 
 
 def delay_forecast_next_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each line's average delay for the next 15-minute step from past windows."""
     return forecast_of(delay_archive_backfill(spark, data_dir))
-
-
-def latest_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Per line, only the forecast made from its newest window."""
-    w = Window.partitionBy("headsign").orderBy(F.col("forecast_window_start").desc())
-    return forecasts.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")

@@ -14,7 +14,6 @@ from railpulse.functions.columns import from_epoch_ms, observation_id
 from railpulse.operators import feed as feed_ops
 from railpulse.operators import rules as R
 from railpulse.operators import windows as win
-from railpulse.operators.joins import bounded_broadcast
 from railpulse.plans import feed_reports as fr
 from railpulse.plans import post_reports as pr
 from railpulse.plans import topic_reports as tr
@@ -88,7 +87,7 @@ def nonempty_trip_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_trip_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active, non-empty trip updates whose trip id is in the schedule (a semi join)."""
     updates = feed_ops.with_stop_updates(feed_ops.active_trips(feed_ops.trip_updates(_good_polls(spark, data_dir))))
-    known = bounded_broadcast(fr.trips_dim(spark, data_dir).select("trip_id"))
+    known = fr.trips_dim(spark, data_dir).select("trip_id")
     return _trip_update_rows(updates.join(known, "trip_id", "left_semi"))
 
 

@@ -72,13 +72,19 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
 def last_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
     """One row per ``key``: the values of the row with the greatest ``order``.
 
-    A hash aggregate with ``max_by``: partial aggregation runs before the shuffle, so a key
-    repeated many times moves one row per partition.
+    Partial aggregation runs before the shuffle, so a key repeated many times moves one row per
+    partition.
     """
     picked = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_row")
     return df.groupBy(key).agg(picked).select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
+def decimal_number(name: str) -> Column:
+    """A text column as a number; null when it is blank or anything but a decimal number."""
+    return F.when(F.col(name).rlike(r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"),
+                  F.expr(f"try_cast({name} AS DOUBLE)"))
+
+
 def current_stops(stops_file: DataFrame) -> DataFrame:
     """Stops dimension: one row per stop_id from its last line; coordinates as numbers."""
     require_columns(stops_file, ["line_no", "stop_id", "stop_name"], "stops file")
@@ -89,8 +95,8 @@ def current_stops(stops_file: DataFrame) -> DataFrame:
         blank_to_empty(F.col("stop_name")).alias("stop_name"),
         blank_to_empty(F.col("location_type")).alias("location_type"),
         blank_to_empty(F.col("parent_station")).alias("parent_station"),
-        F.expr("try_cast(stop_lat AS DOUBLE)").alias("stop_lat"),
-        F.expr("try_cast(stop_lon AS DOUBLE)").alias("stop_lon"),
+        decimal_number("stop_lat").alias("stop_lat"),
+        decimal_number("stop_lon").alias("stop_lon"),
     )
 
 

@@ -42,11 +42,6 @@ def with_poll_columns(snapshots: DataFrame) -> DataFrame:
     })
 
 
-def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read an archive table of snapshots (path, modification_time, length, content)."""
-    return with_poll_columns(spark.read.parquet(path))
-
-
 def read_snapshot_files(spark: SparkSession, landing_dir: str, stream: bool = False,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Scan a landing folder of ``*.pb`` poll files, as a batch or as a stream.

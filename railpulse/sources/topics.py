@@ -51,8 +51,15 @@ def distinct_records(envelope: DataFrame) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a JSON object (``json_object_keys`` is null otherwise)."""
-    return text.isNotNull() & F.json_object_keys(text).isNotNull()
+    """True when ``text`` is one JSON object and nothing else.
+
+    Spark's JSON functions stop reading after the first value.  Inside a list and inside an object
+    the text must end where its value ends, and no text can close both.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_:string>>", strict)
+    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v:struct<_:string>>", strict)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & named["v"].isNotNull(), F.lit(False))
 
 
 def parse_observations(envelope: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def observation_records(spark_or_envelope: DataFrame) -> DataFrame:
 def decimal_id(text_col: str) -> Column:
     """Read a text column as a decimal 64-bit integer: ASCII digits with an optional leading
     minus, nothing else (no spaces, no plus sign); other or out-of-range text gives null."""
-    return F.when(F.col(text_col).rlike(r"^-?[0-9]+$"),
+    return F.when(F.col(text_col).rlike(r"\A-?[0-9]+\z"),
                   F.expr(f"try_cast(`{text_col}` AS BIGINT)"))
 
 
