@@ -143,15 +143,19 @@ def top_posters_per_day(spark: SparkSession, data_dir: str, k: int = 10,
 
 def matched_threads(spark: SparkSession, data_dir: str,
                     rules: tuple[R.Rule, ...] = R.DEFAULT_RULES) -> DataFrame:
-    """Summary of every conversation thread that has at least one matching post."""
+    """Summary of every conversation thread that has at least one matching post.
+
+    The few threads with a match are found first, so only their posts are grouped.
+    """
     archive = read_table(spark, data_dir, "post_archive")
-    flagged = R.with_rule_matches(archive, "text", rules, "_rules").withColumn("_match", F.size("_rules") > 0)
-    threads = flagged.groupBy("conversation_id").agg(
+    found = R.matching_rows(archive, "text", rules).select("conversation_id").distinct()
+    posts = archive.join(found, "conversation_id", "left_semi")
+    flagged = R.with_rule_matches(posts, "text", rules, "_rules").withColumn("_match", F.size("_rules") > 0)
+    return flagged.groupBy("conversation_id").agg(
         F.count_distinct("id").alias("posts"),
         F.count_distinct(F.when(F.col("_match"), F.col("id"))).alias("matching"),
         F.count_distinct("author_id").alias("authors"),
         F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
-    return threads.where(F.col("matching") > 0)
 
 
 def complaints_vs_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +177,10 @@ def complaints_vs_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_posters_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Per hour: exact distinct posts and approximate distinct authors (HLL sketch)."""
     archive = read_table(spark, data_dir, "post_archive").where(F.col("created_at").isNotNull())
-    return archive.groupBy(F.date_trunc("hour", "created_at").alias("hour")).agg(
-        F.count_distinct("id").alias("posts"),
+    # Copies of a post go first: a distinct count beside a sketch would build a sketch per post.
+    posts = archive.select(F.date_trunc("hour", "created_at").alias("hour"), "id", "author_id").distinct()
+    return posts.groupBy("hour").agg(
+        F.count("*").alias("posts"),
         F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_k)).alias("authors"))
 
 

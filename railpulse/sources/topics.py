@@ -160,10 +160,14 @@ def encode_posts(posts: DataFrame, id_col: str = "tweet_id", created_col: str =
 def collapse_repeats(envelope: DataFrame) -> DataFrame:
     """Merge records equal in key, value and timestamp (nulls equal): exact archive repeats
     and producer retries.  The member with the smallest (partition, offset) is kept;
-    ``copies`` counts distinct (partition, offset) in the group."""
-    first = F.min(F.struct("partition", "offset")).alias("_first")
-    grouped = envelope.groupBy("key", "value", "timestamp").agg(
-        first, F.count_distinct("partition", "offset").alias("copies"))
-    return grouped.select(F.col("_first.partition").alias("partition"),
-                          F.col("_first.offset").alias("offset"),
+    ``copies`` counts distinct (partition, offset) in the group.
+
+    A position is one number, partition * 2**63 + offset, so Spark aggregates by hash and never
+    sorts the topic by its values.
+    """
+    position = F.expr("cast(partition as decimal(12,0)) * 9223372036854775808BD + cast(offset as decimal(19,0))")
+    records = envelope.select("key", "value", "timestamp", position.alias("_position")).distinct()
+    grouped = records.groupBy("key", "value", "timestamp").agg(F.min("_position").alias("_first"), F.count("*").alias("copies"))
+    return grouped.select(F.expr("cast(_first div 9223372036854775808BD as int)").alias("partition"),
+                          F.expr("cast(_first % 9223372036854775808BD as long)").alias("offset"),
                           "key", "value", "timestamp", "copies")
