@@ -9,8 +9,8 @@ row joins a window unless stream time at its arrival has reached ``window end +
 Stream time only grows, so that happens exactly from the earliest arrival of any row whose
 event time is at or past ``window end + grace`` on: the window's *cutoff*.  A row joins a
 window when it arrives before the window's cutoff.  Cutoffs come from one hash aggregate
-(earliest arrival per ``advance``-wide bucket of event time) and a suffix minimum over the
-small table of buckets, so the large table is never sorted and a hot key or a hot moment
+(earliest arrival per ``advance``-wide slice of event time) and a suffix minimum over the
+small table of slices, so the large table is never sorted and a hot key or a hot moment
 only makes the partial aggregate work harder.
 """
 
@@ -47,43 +47,73 @@ def _seconds(interval: str) -> int:
 def arrival_cutoffs(rows: DataFrame, arrival: str, time: str, partition_cols: list[str] | None = None,
                     size: str = WINDOW_SIZE, advance: str = WINDOW_ADVANCE,
                     grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    """Per window (and partition), the earliest ``arrival`` at which stream time reaches the
-    window's end plus grace: columns ``partition_cols``, ``window_start``, ``cutoff``.
+    """Per ``advance``-wide slice of event time that holds a row, the windows of that slice: columns
+    ``partition_cols``, ``slice`` and ``windows`` (each with ``window_start``, ``window_end`` and
+    ``cutoff``, the earliest ``arrival`` at which stream time reaches its end plus grace).
 
     ``rows`` are all rows that advance stream time (bad records included, when they carry a
     time).  Stream time is kept per value of ``partition_cols`` (a topic partition), or over
-    all rows when there are none.  A window missing from the result has no cutoff: no row
-    reached its end plus grace.  ``size + grace`` must be a whole number of ``advance``.
+    all rows when there are none.  A null cutoff means that no row reached the window's end plus
+    grace.  The table grows with the slices in use, so a stray time adds one row.  ``size`` and
+    ``size + grace`` must be whole numbers of ``advance``.
     """
     keys = list(partition_cols or [])
-    step = _seconds(advance)
-    lead, rest = divmod(_seconds(size) + grace_seconds, step)
-    if rest:
-        raise ValueError("window size plus grace must be a whole number of window advances")
-    step_us = step * 1_000_000
-    bucket = F.floor(F.unix_micros(F.col(time)) / F.lit(step_us)).cast("long")
+    step, length = _seconds(advance), _seconds(size)
+    if length % step or grace_seconds % step:
+        raise ValueError("window size and grace must be whole numbers of window advances")
+    lead = (length + grace_seconds) // step
     firsts = rows.where(F.col(time).isNotNull() & F.col(arrival).isNotNull()) \
-        .groupBy(*keys, bucket.alias("_bucket")).agg(F.min(arrival).alias("_first"))
-    span = firsts.groupBy(*keys).agg(F.min("_bucket").alias("_lo"), F.max("_bucket").alias("_hi"))
-    dense = span.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_bucket"))
-    filled = dense.join(firsts, [*keys, "_bucket"], "left")
-    order = F.col("_bucket").desc()
-    later = (Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
-        *keys, F.timestamp_micros((F.col("_bucket") - lead) * step_us).alias("window_start"),
-        F.min("_first").over(later).alias("cutoff"))
-
-
-def with_grace(windowed: DataFrame, cutoffs: DataFrame, arrival: str,
-               partition_cols: list[str] | None = None) -> DataFrame:
-    """Add ``accepted`` to rows already assigned to windows: the row arrived before its
-    window's cutoff (or the window has none).  The cutoff table has one row per window and
-    partition; adaptive execution broadcasts it when its measured size allows."""
-    keys = [*(partition_cols or []), "window_start"]
-    joined = windowed.join(cutoffs, keys, "left")
-    ok = F.col("cutoff").isNull() | (F.col(arrival) < F.col("cutoff"))
-    return joined.withColumn("accepted", ok).drop("cutoff")
+        .groupBy(*keys, time_slice(time, advance).alias("slice")).agg(F.min(arrival).alias("_first"))
+    # Every slice asks for the first arrival at or past the deadline of each of its windows.
+    starts = F.sequence(F.col("slice") - (length // step - 1), F.col("slice"))
+    asked = firsts.select(*keys, "slice", F.explode(starts).alias("_start")).withColumn("_at", F.col("_start") + lead)
+    told = firsts.select(*keys, F.col("slice").alias("_at"), "_first")
+    later = Window.partitionBy(*keys).orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = asked.unionByName(told, allowMissingColumns=True).withColumn("_cutoff", F.min("_first").over(later))
+    window = F.struct(F.timestamp_micros(F.col("_start") * step * 1_000_000).alias("window_start"),
+                      F.timestamp_micros((F.col("_start") * step + length) * 1_000_000).alias("window_end"),
+                      F.col("_cutoff").alias("cutoff"))
+    return answered.where(F.col("slice").isNotNull()).groupBy(*keys, "slice").agg(F.collect_list(window).alias("windows"))
+
+
+def time_slice(time: str, advance: str = WINDOW_ADVANCE) -> Column:
+    """Number of the ``advance``-wide slice of time, counted from the epoch."""
+    return F.floor(F.unix_micros(F.col(time)) / F.lit(_seconds(advance) * 1_000_000)).cast("long")
+
+
+def with_grace(rows: DataFrame, cutoffs: DataFrame, arrival: str, partition_cols: list[str] | None = None,
+               time: str = "event_time", advance: str = WINDOW_ADVANCE) -> DataFrame:
+    """One row per (input row, window containing it), with ``accepted``: the row arrived before the
+    window's cutoff (or the window has none).
+
+    ``rows`` are among those that ``cutoffs`` were made from.  Each meets its cutoffs before it is
+    copied into its windows, so the join moves every row once at most.
+    """
+    keys = [*(partition_cols or []), "slice"]
+    met = rows.withColumn("slice", time_slice(time, advance)).join(cutoffs, keys)
+    windowed = met.withColumn("_window", F.explode("windows"))
+    cutoff = F.col("_window.cutoff")
+    return windowed.select(*rows.columns, "_window.window_start", "_window.window_end",
+                           (cutoff.isNull() | (F.col(arrival) < cutoff)).alias("accepted"))
+
+
+def delay_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sum and number of delays, number of observations and newest event time per ``keys``."""
+    return rows.groupBy(*keys).agg(F.sum("delay").alias("delay_sum"), F.count("delay").alias("delays"),
+                                   F.count("*").alias("observations"), F.max("event_time").alias("window_emit"))
+
+
+def merged_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Totals of finer groups brought together per ``keys``."""
+    names = ("delay_sum", "delays", "observations")
+    return totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in names], F.max("window_emit").alias("window_emit"))
+
+
+def line_delays_from(totals: DataFrame) -> DataFrame:
+    """The line-delay table from totals per (headsign, window)."""
+    return totals.select("headsign", F.array("headsign").alias("headsign_col"),
+                         F.try_divide(F.col("delay_sum"), F.col("delays")).cast("double").alias("delay"),
+                         "window_start", "window_end", "window_emit")
 
 
 def line_delays(obs: DataFrame, time: str = "event_time") -> DataFrame:
@@ -98,14 +128,9 @@ def line_delays(obs: DataFrame, time: str = "event_time") -> DataFrame:
                       "window_start", "window_end", "window_emit")
 
 
-def windowed_line_delays(obs: DataFrame, time: str = "event_time",
-                         cutoffs: DataFrame | None = None, arrival: str | None = None) -> DataFrame:
-    """Hop, keep rows that arrived before their window's cutoff (when ``cutoffs`` is given),
-    and aggregate per (headsign, window)."""
-    windowed = with_windows(obs.where(F.col("headsign").isNotNull()), time)
-    if cutoffs is not None:
-        windowed = with_grace(windowed, cutoffs, arrival).where("accepted")
-    return line_delays(windowed, time)
+def windowed_line_delays(obs: DataFrame, time: str = "event_time") -> DataFrame:
+    """Copy observations into their windows and aggregate per (headsign, window)."""
+    return line_delays(with_windows(obs.where(F.col("headsign").isNotNull()), time), time)
 
 
 def change_log(windowed: DataFrame, order: list[str], time: str = "event_time") -> DataFrame:

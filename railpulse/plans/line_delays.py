@@ -26,10 +26,15 @@ def _archive_observations(spark: SparkSession, data_dir: str, grain: str) -> Dat
 def line_delays_with_grace(obs: DataFrame, snaps: DataFrame) -> DataFrame:
     """Windowed average delay per line, refusing rows whose file landed after the window's
     cutoff: the first landing of a (non-retry) file whose poll time is at or past the
-    window's end plus grace."""
+    window's end plus grace.
+
+    All observations of a poll share their times, so they are summed per line and poll first; only
+    those sums meet the cutoffs and are copied into windows."""
     files = snaps.where(~F.col("is_retry")).select("modification_time", "event_time")
     cutoffs = win.arrival_cutoffs(files, "modification_time", "event_time")
-    return win.windowed_line_delays(obs, cutoffs=cutoffs, arrival="modification_time")
+    polls = win.delay_totals(obs.where(F.col("headsign").isNotNull()), "headsign", "event_time", "modification_time")
+    accepted = win.with_grace(polls, cutoffs, "modification_time").where("accepted")
+    return win.line_delays_from(win.merged_totals(accepted, "headsign", "window_start", "window_end"))
 
 
 def delay_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def post_volume_windows_of(archive: DataFrame, rules: tuple[R.Rule, ...] = R.DEF
     dated = archive.where(F.col("created_at").isNotNull())
     cutoffs = win.arrival_cutoffs(dated, "received_at", "created_at")
     matching = R.matching_rows(dated, "text", rules).select("id", "created_at", "received_at")
-    windowed = win.with_grace(win.with_windows(matching, "created_at"), cutoffs, "received_at")
+    windowed = win.with_grace(matching, cutoffs, "received_at", time="created_at")
     return windowed.where("accepted").groupBy("window_start", "window_end").agg(
         F.count_distinct("id").alias("posts"))
 

@@ -68,7 +68,7 @@ def windowed_records(envelope: DataFrame) -> DataFrame:
     records = topics.parse_observations(topics.distinct_records(envelope))
     cutoffs = win.arrival_cutoffs(records, "offset", "event_time", ["partition"])
     good = records.where(~F.col("bad") & F.col("headsign").isNotNull())
-    return win.with_grace(win.with_windows(good), cutoffs, "offset", ["partition"])
+    return win.with_grace(good, cutoffs, "offset", ["partition"])
 
 
 def line_delays_of(envelope: DataFrame) -> DataFrame:

@@ -61,8 +61,7 @@ def test_each_time_lies_in_four_windows(spark):
 def grace_table(spark, rows):
     df = spark.createDataFrame(rows, "partition int, offset long, event_time timestamp, headsign string, delay long")
     cutoffs = win.arrival_cutoffs(df, "offset", "event_time", ["partition"])
-    windowed = win.with_grace(win.with_windows(df), cutoffs, "offset", ["partition"])
-    return windowed
+    return win.with_grace(df, cutoffs, "offset", ["partition"])
 
 
 def test_grace_rule_and_line_delays_match_direct_computation(spark):
