@@ -109,11 +109,11 @@ def merged_totals(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in names], F.max("window_emit").alias("window_emit"))
 
 
-def line_delays_from(totals: DataFrame) -> DataFrame:
-    """The line-delay table from totals per (headsign, window)."""
+def line_delays_from(totals: DataFrame, *also: str) -> DataFrame:
+    """The line-delay table from totals per (headsign, window); ``also`` names columns to keep."""
     return totals.select("headsign", F.array("headsign").alias("headsign_col"),
                          F.try_divide(F.col("delay_sum"), F.col("delays")).cast("double").alias("delay"),
-                         "window_start", "window_end", "window_emit")
+                         "window_start", "window_end", "window_emit", *also)
 
 
 def line_delays(obs: DataFrame, time: str = "event_time") -> DataFrame:

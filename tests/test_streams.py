@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from railpulse.plans import feed_reports as fr
+from railpulse.plans import line_delays
 from railpulse.plans import post_reports as pr
 from railpulse.sinks import jdbc
 from railpulse.sources.snapshots import read_snapshot_files
-from railpulse.streaming import feed_stream, post_stream
+from railpulse.streaming import delay_stream, feed_stream, post_stream
 
 
 def land_poll_files(data_dir, landing):
@@ -45,6 +46,24 @@ def test_feed_producer_restarts_without_loss_or_repeats(spark, small_dir, scratc
     assert bad == fr.decoded_archive(spark, small_dir).where("decode_error AND NOT is_retry").count()
 
 
+def test_poll_files_to_delay_table_over_several_runs(spark, small_dir, scratch_dir):
+    snaps = fr.snapshots(spark, small_dir)
+    stops, trips = fr.stops_dim(spark, small_dir), fr.trips_dim(spark, small_dir)
+    src, table = os.path.join(scratch_dir, "polls"), os.path.join(scratch_dir, "delays")
+    days = [r.day for r in snaps.select(F.to_date("modification_time").alias("day")).distinct().orderBy("day").collect()]
+    for day in days:
+        snaps.where(F.to_date("modification_time") == day).write.parquet(os.path.join(src, str(day)))
+        for _ in range(2):  # the second run of a day finds nothing new
+            stream = spark.readStream.schema(snaps.schema).option("recursiveFileLookup", "true").parquet(src)
+            delay_stream.start_feed_delays(stream, stops, trips, table, os.path.join(scratch_dir, "ckpt"),
+                                           trigger={"availableNow": True}).awaitTermination()
+    rows = lambda df: sorted((r.headsign, r.window_start, r.delay, r.window_emit) for r in df.collect())
+    assert rows(delay_stream.current_delays(spark, table)) == rows(line_delays.delay_end_to_end(spark, small_dir))
+    assert delay_stream.delay_changes(spark, table).select("batch_id").distinct().count() == len(days)
+    bad = spark.read.parquet(os.path.join(table, "quarantine")).count()
+    assert bad == fr.decoded_archive(spark, small_dir).where("decode_error AND NOT is_retry").count()
+
+
 def test_post_upsert_stream_restarts_idempotently(spark, small_dir, scratch_dir):
     src = os.path.join(scratch_dir, "posts")
     archive = spark.read.parquet(os.path.join(small_dir, "post_archive.parquet"))
