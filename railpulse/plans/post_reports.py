@@ -91,12 +91,6 @@ def post_archive_to_post_topic(spark: SparkSession, data_dir: str,
                         F.col("tweet_text").alias("TWEET_TEXT"))
 
 
-def post_topic_records(producer_rows: DataFrame, received: DataFrame | None = None) -> DataFrame:
-    """Producer rows as topic envelopes (key and JSON value bytes) ready to publish."""
-    return topics.encode_posts(producer_rows.withColumn("timestamp", F.current_timestamp()),
-                               id_col="TWEET_ID", created_col="CREATED_DATE", text_col="TWEET_TEXT")
-
-
 def post_volume_by_rule(spark: SparkSession, data_dir: str,
                         rules: tuple[R.Rule, ...] = R.DEFAULT_RULES) -> DataFrame:
     """Distinct matching posts and authors per rule per hour."""

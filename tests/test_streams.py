@@ -3,6 +3,7 @@ each stopped and restarted from its checkpoint."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import uuid
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from railpulse.plans import feed_reports as fr
 from railpulse.plans import line_delays
 from railpulse.plans import post_reports as pr
+from railpulse.plans import topic_reports as tr
 from railpulse.sinks import jdbc
+from railpulse.sinks.avro import read_avro
+from railpulse.sources import topics
 from railpulse.sources.snapshots import read_snapshot_files
 from railpulse.streaming import delay_stream, feed_stream, post_stream
 
@@ -82,21 +86,35 @@ def test_post_upsert_stream_restarts_idempotently(spark, small_dir, scratch_dir)
 
 
 def test_post_topic_stream_to_table(spark, small_dir, scratch_dir):
-    from railpulse.plans import topic_reports as tr
-
-    src = os.path.join(scratch_dir, "topic")
+    src, table, avro = (os.path.join(scratch_dir, name) for name in ("topic", "posts", "avro"))
     envelope = spark.read.parquet(os.path.join(small_dir, "post_topic.parquet"))
-    envelope.write.parquet(os.path.join(src, "part0"))
-    envelope.write.parquet(os.path.join(src, "part1"))  # every record delivered twice
     url = f"jdbc:derby:memory:q{uuid.uuid4().hex[:12]};create=true"
-    stream = spark.readStream.schema(envelope.schema).option("maxFilesPerTrigger", 1) \
-        .option("recursiveFileLookup", "true").parquet(src)
-    post_stream.start_topic_to_table(stream, url, "posts-01", os.path.join(scratch_dir, "ckpt"),
-                                     trigger={"availableNow": True}).awaitTermination()
-    got = sorted((r.tweet_id, r.created_date, r.tweet_text)
-                 for r in jdbc.read_table(spark, url, "posts-01").collect())
+    for part in range(2):  # every record is sent again after the restart
+        envelope.write.parquet(os.path.join(src, f"part{part}"))
+        stream = spark.readStream.schema(envelope.schema).option("recursiveFileLookup", "true").parquet(src)
+        post_stream.start_post_table(stream, table, os.path.join(scratch_dir, "ckpt"), post_stream.jdbc_merger(url, "posts-01"),
+                                     avro, trigger={"availableNow": True}).awaitTermination()
+    rows = lambda df: sorted((r.tweet_id, r.created_date, r.tweet_text) for r in df.collect())
     want = sorted(tuple(r) for r in tr.post_topic_to_post_table(spark, small_dir).collect())
-    assert got == want
+    assert rows(jdbc.read_table(spark, url, "posts-01")) == rows(post_stream.current_posts(spark, table)) == want
+    records = topics.parse_posts(topics.distinct_records(envelope))
+    assert read_avro(spark, avro).count() == records.where("not bad").count()
+    places = lambda df: sorted((r.partition, r.offset, r.bad_reason) for r in df.collect())
+    assert places(spark.read.parquet(os.path.join(table, "quarantine"))) == places(records.where("bad"))
+
+
+def test_post_volume_stream_follows_the_time_of_all_posts(spark, scratch_dir):
+    # Made-up posts: the second batch holds none that matches, but moves time past the first window.
+    at = lambda hour: dt.datetime(2024, 3, 4, hour)
+    batches = [[(1, at(8), "late again @MarrowickRail")], [(2, at(12), "nice weather")], [(3, at(8), "still @MarrowickRail")]]
+    src, counts = os.path.join(scratch_dir, "posts"), {}
+    for i, posts in enumerate(batches):
+        spark.createDataFrame(posts, "id long, created_at timestamp, text string").write.parquet(os.path.join(src, f"part{i}"))
+        stream = spark.readStream.schema("id long, created_at timestamp, text string").option("recursiveFileLookup", "true").parquet(src)
+        post_stream.post_volume_stream(stream).writeStream.outputMode("update").option("checkpointLocation", os.path.join(scratch_dir, "ckpt")) \
+            .foreachBatch(lambda rows, _: counts.update({r.window_start: r.posts for r in rows.collect()})) \
+            .trigger(availableNow=True).start().awaitTermination()
+    assert set(counts.values()) == {1} and len(counts) == 4  # the third post came too late
 
 
 def test_post_volume_stream_counts_each_id_once(spark, small_dir, scratch_dir):
