@@ -147,17 +147,22 @@ def final_stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_headways_of(final: DataFrame) -> DataFrame:
     """Seconds between consecutive last-reported arrivals of a line at a stop.
 
-    The window is keyed by (stop, line): a group holds one row per trip and service date.
+    Arrivals are ordered within a stop, line and day.  The first of a day follows the last one before it,
+    which a table with one row for each stop, line and day tells.
     """
-    w = Window.partitionBy("stop_id", "headsign").orderBy("arrival_time", "trip_id", "start_date")
-    ordered = final.where(F.col("arrival_time").isNotNull()).select(
-        "stop_id", "headsign", "trip_id", "start_date", "arrival_time",
-        F.lag("trip_id").over(w).alias("previous_trip_id"),
-        F.lag("arrival_time").over(w).alias("_prev_time"),
-        F.row_number().over(w).alias("_n"))
-    return ordered.where(F.col("_n") > 1).select(
-        "stop_id", "headsign", "trip_id", "start_date", "arrival_time", "previous_trip_id",
-        (F.unix_seconds("arrival_time") - F.unix_seconds("_prev_time")).alias("headway_s"))
+    place = ["stop_id", "headsign"]
+    arrivals = final.where(F.col("arrival_time").isNotNull()).select(*place, "trip_id", "start_date", "arrival_time",
+                                                                     F.to_date("arrival_time").alias("_day"))
+    this = F.struct("arrival_time", "trip_id", "start_date")
+    days = arrivals.groupBy(*place, "_day").agg(F.max(this).alias("_last"))
+    before = days.select(*place, "_day", F.lag("_last").over(Window.partitionBy(*place).orderBy("_day")).alias("_day_before"))
+    in_day = Window.partitionBy(*place, "_day").orderBy("arrival_time", "trip_id", "start_date")
+    keys = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in (*place, "_day")]
+    linked = arrivals.withColumn("_in_day", F.lag(this).over(in_day)).alias("a").join(before.alias("b"), keys)
+    previous = F.coalesce("_in_day", "_day_before")
+    return linked.where(previous.isNotNull()).select(
+        "a.stop_id", "a.headsign", "trip_id", "start_date", "arrival_time", previous["trip_id"].alias("previous_trip_id"),
+        (F.unix_seconds("arrival_time") - F.unix_seconds(previous["arrival_time"])).alias("headway_s"))
 
 
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,12 +244,14 @@ def stale_snapshots_of(snaps: DataFrame) -> DataFrame:
     ordered inside (feed, day) partitions, and a small table with one row per feed and day
     links each day to the feed's previous polled day: the first poll of a day is compared
     with the last poll before it, and a run of identical polls that spans days carries its
-    length over.  No task orders more than one feed-day of polls.
+    length over.  No task orders more than one feed-day of polls.  All steps start from one shuffle of
+    the digests, so payloads are read and hashed once.
     """
     polls = snaps.where(~F.col("is_retry")).select(
         "path", "feed", "event_time", F.to_date("event_time").alias("_day"),
         F.when(F.length("content") > 0, F.concat(F.sha2("content", 256), F.lit(":"),
                                                   F.length("content").cast("string"))).alias("digest"))
+    polls = polls.where("feed is not null and _day is not null").repartition("feed", "_day")
     in_day = Window.partitionBy("feed", "_day").orderBy("event_time", "path")
     ranked = polls.select("*", F.lag("digest").over(in_day).alias("_prev_digest"),
                           F.lag("event_time").over(in_day).alias("_prev_time"),

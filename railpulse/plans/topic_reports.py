@@ -169,19 +169,28 @@ def distinct_trips_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) ->
 
 
 def trip_run_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 10) -> DataFrame:
-    """Split each trip's records into runs separated by silences longer than the gap."""
-    obs = observations_of(delay_envelope(spark, data_dir)).where(F.col("trip_id").isNotNull())
-    w = Window.partitionBy("trip_id").orderBy("event_time", "partition", "offset")
+    """Split each trip's records into runs separated by silences longer than the gap.
+
+    Trip ids come back every service day, so records are split into runs within a trip and day; runs
+    that go on past midnight are then joined over the much smaller table of runs.
+    """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    starts = obs.withColumn("_new", F.coalesce(
-        (F.col("event_time") > F.lag("event_time").over(w) + gap).cast("int"), F.lit(1)))
-    runs = starts.withColumn("_run", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    order = F.struct("event_time", "partition", "offset")
-    return runs.groupBy("trip_id", "_run").agg(
+    order = ["event_time", "partition", "offset"]
+
+    def numbered(rows: DataFrame, keys: list[str], begin: str, end: str, sort: list[str]) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*sort)
+        new = F.coalesce((F.col(begin) > F.lag(end).over(w) + gap).cast("int"), F.lit(1))
+        return rows.withColumn("_new", new).withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    obs = observations_of(delay_envelope(spark, data_dir)).where(F.col("trip_id").isNotNull()).withColumn("_day", F.to_date("event_time"))
+    by_day = numbered(obs, ["trip_id", "_day"], "event_time", "event_time", order).groupBy("trip_id", "_day", "_run").agg(
         F.min("event_time").alias("run_start"), F.max("event_time").alias("run_end"),
         F.count("*").alias("records"), F.max("delay").alias("max_delay"),
-        F.max_by(F.struct("delay", "headsign"), order).alias("_last")).select(
+        F.max_by(F.struct("delay", "headsign"), F.struct(*order)).alias("_last"))
+    runs = numbered(by_day.drop("_run"), ["trip_id"], "run_start", "run_end", ["run_start"])
+    return runs.groupBy("trip_id", "_run").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("records").alias("records"),
+        F.max("max_delay").alias("max_delay"), F.max_by("_last", "run_start").alias("_last")).select(
         "trip_id", "run_start", "run_end", "records", "max_delay",
         F.col("_last.delay").alias("last_delay"), F.col("_last.headsign").alias("headsign"))
 
@@ -253,16 +262,12 @@ def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the quarantine table with the raw bytes of each bad item beside it.
-
-    Poll payloads are re-read from the archive by path (a join), so the decode step never
-    carries payload bytes.
-    """
-    from railpulse.plans.feed_reports import decoded_archive, snapshots
+    """Write the quarantine table with the raw bytes of each bad item beside it."""
+    from railpulse.plans.feed_reports import snapshots
+    from railpulse.sources.gtfs_rt import decode_feed
 
-    decoded = decoded_archive(spark, data_dir).where("decode_error").join(
-        snapshots(spark, data_dir).select("path", F.col("content").alias("raw")), "path")
-    quarantine_of(decoded, delay_envelope(spark, data_dir), post_envelope(spark, data_dir),
+    files = snapshots(spark, data_dir).select("path", "event_time", "content", F.col("content").alias("raw"))
+    quarantine_of(decode_feed(files), delay_envelope(spark, data_dir), post_envelope(spark, data_dir),
                   with_raw=True).write.mode("overwrite").partitionBy("source").parquet(path)
 
 
