@@ -6,8 +6,9 @@ Copies collapse before the shuffle, so a text that makes up a third of all rows
 per task.
 
 Null texts count as empty; all empty texts are copies of each other.  Of equal texts the longest
-original stays, then the smallest id; null ids come last.  Rows repeated under one id share their
-fate.  Further columns of the input are ignored by ``copy_groups`` and kept by ``without_copies``.
+original stays, then the smallest id; null ids come last.  ``copy_groups`` names the id that stays,
+so it marks every row repeated under that id; ``without_copies`` keeps exactly one row of a group.
+Further columns of the input are ignored by ``copy_groups`` and kept by ``without_copies``.
 """
 
 from __future__ import annotations
@@ -42,9 +43,11 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = copy_groups(docs, id_column, text_column).where("kept").select(F.col(id_column).alias("_kept_id"))
-    return docs.join(kept.distinct(), F.col(id_column).eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of each group, with all its columns.  Rows that tie are ordered by their columns."""
+    text, number = F.coalesce(F.col(text_column), F.lit("")), F.col(id_column).cast("long")
+    best = F.min(F.struct(-F.length(text), number.isNull(), number, F.struct(*docs.columns).alias("row")))
+    content = F.sha2(F.translate(text, WHITE_SPACE, ""), 256)
+    return docs.groupBy(content.alias("_content")).agg(best.alias("_best")).select("_best.row.*")
 
 
 EXACT_COPIES_SQL = r"""

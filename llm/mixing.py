@@ -7,7 +7,7 @@ through a pseudorandom permutation of its block numbers to a block, so a source
 before any block comes again, and no index of blocks is ever sorted or sent around.
 
 Null and empty texts have no words and are never taken.  A null source is a source of its own, last
-in order.  Repeated rows are documents of their own.  The result depends on the rows and the seed
+in order.  Repeated rows are documents of their own, whatever their ids.  The result depends on the rows and the seed
 alone, not on partitions.  Sources are few: one row for each passes through the driver.
 """
 
@@ -83,6 +83,11 @@ def shard_draws(blocks: list[int], shard_blocks: int, seed: int) -> list[tuple[i
     return out
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """128 bits that tell rows apart by id and text, also where ids are null or repeated."""
+    return F.struct(F.xxhash64(id_column, text_column).alias("low"), F.xxhash64(F.lit(1), id_column, text_column).alias("high"))
+
+
 def permuted(index: Column, size: Column, seed: int, *keys: Column) -> Column:
     """A keyed pseudorandom permutation of ``0 .. size - 1`` (swap-or-not shuffle)."""
 
@@ -107,14 +112,16 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), id_colum
                 text_column: str = "text", source_column: str = "source") -> Mix:
     """Plan the mix of all documents.
 
-    ``documents`` has id, source, size, source_number, source_size, target and begin; ``pieces`` has
-    shard, position (order within the shard), source_number, block, begin, id, first_word, n_words.
+    ``documents`` has id, row, source, size, source_number, source_size, target and begin; ``pieces``
+    has shard, position (order within the shard), source_number, block, begin, id, row, first_word,
+    n_words.  ``row`` stands for id and text together.
     """
     spark = docs.sparkSession
     length = settings.block_words
     size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(docs.select(F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"),
-                               size.alias("size"), F.pmod(F.xxhash64(id_column), F.lit(STREAM_PARTS)).alias("part")), "mix-sizes")
+    row = row_key(id_column, text_column)
+    sized = stored(docs.select(F.col(id_column).alias("id"), row.alias("row"), F.col(source_column).cast("string").alias("source"),
+                               size.alias("size"), F.pmod(row["low"], F.lit(STREAM_PARTS)).alias("part")), "mix-sizes")
 
     totals = sorted(((r.source, r.size) for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()),
                     key=lambda x: (x[0] is None, x[0] or ""))
@@ -138,7 +145,7 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), id_colum
     parts = numbered.groupBy("source_number", "part").agg(F.sum("size").alias("part_size"))
     before = Window.partitionBy("source_number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("source_number", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("part_begin"))
-    within = Window.partitionBy("source_number", "part").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_number", "part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     documents = (numbered.withColumn("_offset", F.coalesce(F.sum("size").over(within), F.lit(0)))
                  .join(parts, ["source_number", "part"])
                  .withColumn("begin", F.col("part_begin") + F.col("_offset"))
@@ -146,7 +153,7 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), id_colum
 
     end = F.col("begin") + F.col("size")
     packed = (documents.where("size > 0")
-              .select("source_number", "id", "begin", end.alias("end"),
+              .select("source_number", "id", "row", "begin", end.alias("end"),
                       F.explode(F.sequence(F.floor(F.col("begin") / length), F.floor((end - 1) / length))).alias("block")))
     draws = spark.createDataFrame(shard_draws(blocks_taken, settings.shard_blocks, settings.seed),
                                   "shard int, source_number int, first_draw long, draws long")
@@ -161,7 +168,7 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), id_colum
     start = F.greatest(F.col("begin"), F.col("block") * length)
     stop = F.least(F.col("end"), F.col("block") * length + F.col("cut"))
     pieces = (slots.join(packed, ["source_number", "block"]).where(stop > start)
-              .select("shard", "position", "source_number", "block", "begin", "id",
+              .select("shard", "position", "source_number", "block", "begin", "id", "row",
                       (start - F.col("begin")).alias("first_word"), (stop - start).alias("n_words")))
     return Mix(documents, pieces)
 
@@ -179,17 +186,18 @@ def words_taken(mix: Mix) -> DataFrame:
 def block_texts(mix: Mix, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 between: str = "\n\n") -> DataFrame:
     """The blocks themselves: shard, position, source, n_words, ids and text, with ``between``
-    between documents.  Ids must be unique here."""
-    place = F.struct("shard", "position", "source_number", "begin", "first_word", "n_words")
-    wanted = mix.pieces.groupBy(F.col("id").alias("_id")).agg(F.collect_list(place).alias("_places"))
+    between documents."""
+    place = F.struct("shard", "position", "source_number", "begin", "id", "first_word", "n_words")
+    wanted = mix.pieces.groupBy(F.col("row").alias("_row")).agg(F.collect_list(place).alias("_places"))
     tokens = F.split(F.regexp_replace(text_column, r"^[\x20\x09-\x0D]+", ""), BEFORE_WORD, -1)
-    cut = (docs.select(F.col(id_column), F.col(text_column))
-           .join(wanted, F.col(id_column).eqNullSafe(F.col("_id")))
-           .select("_id", tokens.alias("_tokens"), "_places")
-           .select("_id", F.explode(F.transform("_places", lambda p: F.struct(
+    # Every place has a document of its own, so one text serves all rows that repeat it.
+    cut = (docs.select(row_key(id_column, text_column).alias("_row"), F.col(text_column)).dropDuplicates(["_row"])
+           .join(wanted, "_row")
+           .select(tokens.alias("_tokens"), "_places")
+           .select(F.explode(F.transform("_places", lambda p: F.struct(
                p.alias("p"), F.array_join(F.slice(F.col("_tokens"), (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), "").alias("text")))).alias("_x")))
     names = mix.documents.select("source_number", "source").distinct()
-    piece = F.struct(F.col("_x.p.begin").alias("begin"), F.col("_id").alias("id"), F.col("_x.text").alias("text"), F.col("_x.p.n_words").alias("n_words"))
+    piece = F.struct(F.col("_x.p.begin").alias("begin"), F.col("_x.p.id").alias("id"), F.col("_x.text").alias("text"), F.col("_x.p.n_words").alias("n_words"))
     blocks = cut.groupBy("_x.p.shard", "_x.p.position", "_x.p.source_number").agg(F.sort_array(F.collect_list(piece)).alias("_pieces"))
     return blocks.join(F.broadcast(names), "source_number").select(
         "shard", "position", "source", F.expr("aggregate(_pieces, 0L, (n, p) -> n + p.n_words)").alias("n_words"),

@@ -147,6 +147,15 @@ def similar_groups(docs: DataFrame, settings: SimilaritySettings = SimilaritySet
                    text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles`` (size of its set) and ``component_id``, the least
     id that it reaches over links between similar documents, its own included."""
+    own = _components(docs, settings, id_column, text_column)
+    least = own.where("size > 0").groupBy("component").agg(F.min("id").alias("least_id"))
+    return own.join(least, "component", "left").select(
+        F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
+        F.when(F.col("size") > 0, F.col("least_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def _components(docs: DataFrame, settings: SimilaritySettings, id_column: str, text_column: str) -> DataFrame:
+    """One row per document: id, hash of its text, name and size of its set, and its component."""
     share_code(docs.sparkSession)
     size, percent = settings.ngram_words, settings.percent
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -183,11 +192,7 @@ def similar_groups(docs: DataFrame, settings: SimilaritySettings = SimilaritySet
     edges = stored(signed.withColumn("hub", hub).where("node <> hub").select("node", "hub").distinct(), "shared-signatures")
     joined = connected_components(_similar_around_hubs(texts, sets, edges, settings))
 
-    own = sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = own.where("size > 0").groupBy("component").agg(F.min("id").alias("least_id"))
-    return own.join(least, "component", "left").select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("least_id")).otherwise(F.col("id")).alias("component_id"))
+    return sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _similar_around_hubs(texts: DataFrame, sets: DataFrame, edges: DataFrame, settings: SimilaritySettings) -> DataFrame:
@@ -230,7 +235,14 @@ def _similar_around_hubs(texts: DataFrame, sets: DataFrame, edges: DataFrame, se
 
 def without_similar(docs: DataFrame, settings: SimilaritySettings = SimilaritySettings(), id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
-    """One document of each component, the one with the least id, with all its columns."""
-    groups = similar_groups(docs, settings, id_column, text_column)
-    kept = groups.where(F.col("component_id").eqNullSafe(F.col(id_column))).select(F.col(id_column).alias("_kept_id")).distinct()
-    return docs.join(kept, F.col(id_column).eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of each component, the one with the least id, with all its columns; null ids come last.
+    Texts without words all stay, but rows with the same id and text count as one."""
+    own = _components(docs, settings, id_column, text_column)
+    key = F.struct("id", "text_hash").alias("_key")
+    first = F.min(F.struct(F.col("id").isNull(), key)).alias("first")
+    kept = (own.where("size > 0").groupBy("component").agg(first).select("first._key")
+            .union(own.where("size = 0").select(key).distinct()))
+    # Repeated rows collapse before the shuffle that the join needs anyway.
+    rows = (docs.groupBy(F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash")).alias("_key"))
+            .agg(F.min(F.struct(*docs.columns)).alias("_row")))
+    return rows.join(kept, "_key", "left_semi").select("_row.*")
