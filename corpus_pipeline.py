@@ -16,16 +16,16 @@ from llm.tables import stored
 from railpulse.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the ids in ``rejected``; rows with a null id match each other."""
-    ids = rejected.select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Texts with their whole row in place of an id, so that each row is judged for itself, whatever
+    its id."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts that no language clearly fits."""
-    found = language_id.identify(docs, language_id.fit(docs))
-    return _without(docs, found.where((F.col("lang_pred") == language_id.UNDETERMINED) | F.col("ambiguous")))
+    found = language_id.identify(_whole_rows(docs), language_id.fit(docs), id_column="row")
+    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & ~F.col("ambiguous")).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = benchmark_overlap.overlaps(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))))
+    found = benchmark_overlap.overlaps(_whole_rows(docs), read_table(spark, sf_dir, "benchmark"), id_column="row")
+    return found.where(~is_contaminated(F.col("n_hit"), F.col("n_words"))).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

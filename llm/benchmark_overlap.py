@@ -136,11 +136,10 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, bloc
     ``items`` (sorted ids, as text, of the items with an occurrence)."""
     spark = docs.sparkSession
     share_code(spark)
-    id_type = docs.select(id_column).dtypes[0][1]
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.lit(0).cast("long").alias("n_words"),
                        F.array().cast("array<long>").alias("starts"), F.array().cast("array<long>").alias("ends"),
                        F.array().cast("array<string>").alias("items"))
-    schema = f"id {id_type}, text string, n_words long, starts array<long>, ends array<long>, items array<string>"
+    schema = rows.schema
     blocks = pattern_blocks(items, window, block_bytes, item_id_column, item_text_column)
     block = next(blocks, PatternBlock([]))
     while block is not None:

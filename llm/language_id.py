@@ -126,7 +126,8 @@ def identify(docs: DataFrame, model: LanguageModel, sure: float = LanguageSettin
                                              names=[id_column, "lang_pred", "score", "_letters"])
 
     rows = docs.select(F.col(id_column), F.col(text_column), F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    found = rows.mapInArrow(predict, f"{id_column} {rows.dtypes[0][1]}, lang_pred string, score double, _letters boolean")
+    schema = rows.select(id_column).schema.add("lang_pred", "string").add("score", "double").add("_letters", "boolean")
+    found = rows.mapInArrow(predict, schema)
     return found.select(
         id_column, F.when(F.col("_letters"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(F.col("_letters"), F.col("score")).otherwise(0.0).alias("score"),

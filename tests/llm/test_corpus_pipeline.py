@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from llm import exact_copies, mixing, similar_documents
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -53,3 +54,16 @@ def test_blocks_hold_each_row_once(spark, repeated):
     blocks = mixing.block_texts(mix, docs).collect()
     assert all(len(b.text.split()) == b.n_words <= 50 for b in blocks)
     assert Counter(w for b in blocks for w in b.text.split()) == Counter(w for _, text, *_ in repeated for w in text.split())
+
+
+def test_rejected_rows_take_no_others_along(spark, texts, tmp_path):
+    rng = random.Random(8)
+    clean = [(i, made_up_text(rng, letters), lang, "s") for i in [None, 7, *range(10, 40)] for letters, lang in (("abcdefgh", "x"), ("qrstuvwz", "y"))]
+    docs = spark.createDataFrame([*clean, (None, "12 !", "x", "s"), (7, None, "y", "s")], DOCS).repartition(3)
+    left = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns and Counter(map(tuple, left.collect())) == Counter(clean)
+
+    spark.createDataFrame([("q", texts[0])], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([*clean, (None, texts[0], "x", "s"), (7, texts[0], "x", "s")], DOCS).repartition(3)
+    left = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns and Counter(map(tuple, left.collect())) == Counter(clean)
