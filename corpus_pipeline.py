@@ -23,9 +23,10 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that no language clearly fits."""
+    """Drop texts without letters and texts that no language clearly fits.  When no row names its
+    language, none can be learned, and all texts with letters stay."""
     found = language_id.identify(_whole_rows(docs), language_id.fit(docs), id_column="row")
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & ~F.col("ambiguous")).select("row.*")
+    return found.where((F.col("score") > 0) & ~F.col("ambiguous")).select("row.*")  # without letters the score is 0
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -67,3 +67,9 @@ def test_rejected_rows_take_no_others_along(spark, texts, tmp_path):
     docs = spark.createDataFrame([*clean, (None, texts[0], "x", "s"), (7, texts[0], "x", "s")], DOCS).repartition(3)
     left = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
     assert left.columns == docs.columns and Counter(map(tuple, left.collect())) == Counter(clean)
+
+
+def test_texts_stay_when_no_language_is_known(spark, texts, tmp_path):
+    rows = [(i, text, None, "s") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (50, "12 !", None, "s"), (51, None, None, "s")], DOCS)
+    assert sorted(map(tuple, corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect())) == rows
