@@ -7,8 +7,9 @@ patterns that end in those words are looked up and compared word by word.  Texts
 lanes whose reading positions advance together, so each step is one numpy operation.
 
 Benchmark items come in blocks of at most ``block_bytes`` of text, whatever their number, and each
-block is searched in all documents.  Null and empty texts have no words; null and empty items, no
-patterns.  Rows repeated under one id are judged each for themselves.
+block is searched in all documents.  Null and empty texts have no words; items with such a text, no
+patterns.  Passages of items with a null id count as hits, but there is no id to list.  Rows repeated
+under one id are judged each for themselves.
 """
 
 from __future__ import annotations
@@ -95,11 +96,11 @@ class PatternBlock:
     tables: list[tuple[PatternTable, list[list[str]]]]
 
     @classmethod
-    def build(cls, items: list[tuple[str, str]], window: int) -> PatternBlock:
+    def build(cls, items: list[tuple[str | None, str]], window: int) -> PatternBlock:
         owners: dict[bytes, set[str]] = {}
         for (item, _), codes in zip(items, _item_words([text for _, text in items])):
             for start in range(max(len(codes) - window + 1, min(len(codes), 1))):
-                owners.setdefault(codes[start:start + window].tobytes(), set()).add(item)
+                owners.setdefault(codes[start:start + window].tobytes(), set()).update(() if item is None else (item,))
         tables = []
         for length in sorted({len(p) // 8 for p in owners}):
             own = [p for p in owners if len(p) // 8 == length]
@@ -118,7 +119,7 @@ def _item_words(texts: list[str]) -> Iterator[np.ndarray]:
 def pattern_blocks(items: DataFrame, window: int, block_bytes: int, id_column: str, text_column: str) -> Iterator[PatternBlock]:
     """Read the items a partition at a time and build a table for every ``block_bytes`` of text."""
     block, held = [], 0
-    rows = items.select(F.col(id_column).cast("string").alias("i"), F.col(text_column).alias("t")).where("t is not null and i is not null")
+    rows = items.select(F.col(id_column).cast("string").alias("i"), F.col(text_column).alias("t")).where("t is not null")
     for row in rows.toLocalIterator():
         block.append((row.i, row.t))
         held += len(row.t)

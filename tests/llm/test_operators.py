@@ -193,6 +193,13 @@ def test_benchmark_overlap(spark, docs, rows, none, block_bytes):
     assert {r.n_hit for r in benchmark_overlap.overlaps(docs, table.limit(0)).collect()} == {0}
 
 
+def test_benchmark_items_without_id_count(spark):
+    items = spark.createDataFrame([(None, "a b c"), ("d", "d e")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "x a b c d e"), (2, "a b c"), (3, "x")], "doc_id long, text string")
+    got = benchmark_overlap.overlaps(docs, items).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in got} == {1: (5, ["d"]), 2: (3, []), 3: (0, [])}
+
+
 @pytest.mark.parametrize("settings", [repeated_passages.PassageSettings(), repeated_passages.PassageSettings(20, 5, 40, 10),
                                       repeated_passages.PassageSettings(prefix_stretches=1)])
 def test_repeated_passages(docs, rows, none, settings):
