@@ -37,7 +37,7 @@ class MixSettings:
     share: float = 1.5
     max_repeats: int = 2
     block_words: int = 2048
-    shard_blocks: int = 65536
+    shard_blocks: int = 4096
     seed: int = 17
 
 

@@ -142,6 +142,13 @@ def test_targets_and_draws():
     assert all(sum(n for shard, _, _, n in draws if shard == k) <= 100 for k in range(6))
 
 
+def test_shards_differ_by_default():
+    wanted = [8000, 3000, 1500]  # blocks of about 0.1 GB of text
+    draws = mixing.shard_draws(wanted, mixing.MixSettings().shard_blocks, mixing.MixSettings().seed)
+    assert [sum(n for _, s, _, n in draws if s == i) for i in range(3)] == wanted
+    assert len({n for _, s, _, n in draws if s == 0}) > 2
+
+
 def test_mixing(docs, rows, none):
     settings = mixing.MixSettings(block_words=64, shard_blocks=50)
     mix = mixing.mix_sources(docs, settings)
