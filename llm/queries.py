@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import benchmark_overlap, exact_copies, language_id, mixing, repeated_passages, secrets, similar_documents, subword_classifier
+from llm import (benchmark_overlap, exact_copies, fill_in_middle, language_id, mixing, repeated_passages, secrets,
+                 similar_documents, subword_classifier)
 from llm.ngram_features import FeatureSet
 from llm.similar_documents import SimilaritySettings
 from llm.subword_classifier import TrainingSettings
@@ -93,3 +94,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged to learn filling gaps, with digests of the result and of the text
+    read back from it."""
+    pieces = fill_in_middle.arrange(read_table(spark, data_dir, "documents"))
+    return fill_in_middle.digests(pieces).select(F.col("id").alias("doc_id"), F.col("n_chars").alias("n"), "form", "prefix_chars",
+                                                 "middle_chars", "output_sha256", "restored_sha256")
