@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import (benchmark_overlap, exact_copies, fill_in_middle, language_id, mixing, repeated_passages, secrets,
-                 similar_documents, subword_classifier)
+from llm import (benchmark_overlap, collocations, exact_copies, fill_in_middle, language_id, mixing, repeated_passages,
+                 secrets, similar_documents, subword_classifier)
 from llm.ngram_features import FeatureSet
 from llm.similar_documents import SimilaritySettings
 from llm.subword_classifier import TrainingSettings
@@ -102,3 +102,8 @@ def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = fill_in_middle.arrange(read_table(spark, data_dir, "documents"))
     return fill_in_middle.digests(pieces).select(F.col("id").alias("doc_id"), F.col("n_chars").alias("n"), "form", "prefix_chars",
                                                  "middle_chars", "output_sha256", "restored_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

@@ -74,6 +74,20 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK
         row = stop
 
 
+def cut_after(chunk: Chunk, ends: np.ndarray, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """Cut a chunk that holds one very long text into shorter ones, each ending with one of the bytes
+    ``ends`` or with the text.  Other chunks stay whole."""
+    if chunk.rows > 1 or len(chunk.data) <= 2 * max_bytes:
+        yield chunk
+        return
+    cuts, at = np.flatnonzero(ends[chunk.data]) + 1, 0
+    while at < len(chunk.data):
+        after = int(np.searchsorted(cuts, at + max_bytes))
+        stop = int(cuts[after]) if after < len(cuts) else len(chunk.data)
+        yield Chunk(chunk.first, chunk.data[at:stop], np.array([0, stop - at]))
+        at = stop
+
+
 def powers(base: int, count: int) -> np.ndarray:
     """``base ** 0 .. base ** (count - 1)`` modulo 2 ** 64."""
     out = np.full(max(count, 1), base, dtype=np.uint64)
