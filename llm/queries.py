@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import (benchmark_overlap, collocations, exact_copies, fill_in_middle, language_id, mixing, repeated_passages,
-                 secrets, similar_documents, subword_classifier)
+from llm import (benchmark_overlap, collocations, earlier_passages, exact_copies, fill_in_middle, language_id, mixing,
+                 repeated_passages, secrets, similar_documents, subword_classifier)
 from llm.ngram_features import FeatureSet
 from llm.similar_documents import SimilaritySettings
 from llm.subword_classifier import TrainingSettings
@@ -107,3 +107,9 @@ def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest phrases of two to four words of each language."""
     return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def earlier_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occurred earlier."""
+    left = earlier_passages.without_earlier(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
