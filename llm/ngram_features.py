@@ -54,7 +54,8 @@ def features(chunk: Chunk, wanted: FeatureSet) -> Iterator[tuple[np.ndarray, np.
     if wanted.whole_words:
         found = words(chunk, fold=ASCII_LOWER)
         yield (found.hash >> shift).astype(np.int32), found.first
-        twice = np.flatnonzero(found.hash[1:] == found.hash[:-1])
+        text = found.text_of()
+        twice = np.flatnonzero((found.hash[1:] == found.hash[:-1]) & (text[1:] == text[:-1]))
         yield np.zeros(len(twice), dtype=np.int32), np.searchsorted(twice, found.first)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from llm import (benchmark_overlap, chat, exact_copies, language_id, mixing, repeated_passages, secrets,
                  similar_documents, subword_classifier)
 from llm.components import connected_components
-from llm.ngram_features import FeatureSet
+from llm.ngram_features import FeatureSet, mean_weights
 
 DOCS = "doc_id long, text string, lang string, source string, sha256 string, id string"
 SPACE = "\x20\x09-\x0d"
@@ -262,6 +262,16 @@ def test_subword_classifier_learns_stems(spark):
     assert subword_classifier.scores(table, untaught).count() == 602
 
 
+def test_a_text_scores_the_same_beside_any_other():
+    texts = ["red blue", "blue sky", "sky", "", "red red blue", "BLUE  blue", "x"]
+    wanted = FeatureSet((2, 3), True, 12)
+    weights = np.random.default_rng(3).normal(size=(2, 1 << 12))
+    alone = {text: mean_weights(pa.array([text]), wanted, weights)[0] for text in texts}
+    for order in (texts, texts[::-1], texts[3:] + texts[:3]):
+        together = mean_weights(pa.array(order), wanted, weights)
+        assert all(np.allclose(row, alone[text], rtol=0, atol=1e-12) for text, row in zip(order, together))
+
+
 def test_language_id(spark, none):
     letters = {"p": "abcd", "q": "efgh", "r": "ijkl", "s": "éßñü", "t": "mnop", "u": "xyzw"}
     rng = random.Random(1)
