@@ -37,8 +37,8 @@ PLACE_BITS = np.uint64(28)  # of a word's number within a chunk, beside the hash
 class PassageSettings:
     window: int = 35
     prefix: int = 8
-    #: Stretches that one task holds; each has one to two windows' worth of text.
-    group_stretches: int = 50_000
+    #: Stretches in a group; each has one to two windows' worth of text.
+    group_stretches: int = 12_000
     #: A prefix with more stretches than this is lengthened.
     prefix_stretches: int = 25_000
 
@@ -157,11 +157,15 @@ def without_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings
                     pa.array(begin - np.repeat(found.first[text], count))], names=["path", "row", "start"])
 
     def grow_subtrees(table: pa.Table) -> pa.Table:
-        [chunk] = chunks(table["words"], max_bytes=1 << 62, max_rows=1 << 62)
-        found = words(chunk)
-        first = repeated_windows(found.hash, found.first, window)
-        text = np.searchsorted(found.first, first, side="right") - 1
-        return _ranges(table["row"].to_numpy()[text], table["first"].to_numpy()[text] + first - found.first[text], window)
+        hashes, counts = [], [np.zeros(1, dtype=np.int64)]
+        for chunk in chunks(table["words"]):
+            found = words(chunk)
+            hashes.append(found.hash)
+            counts.append(np.diff(found.first))
+        bounds = np.cumsum(np.concatenate(counts))
+        first = repeated_windows(np.concatenate(hashes), bounds, window)
+        text = np.searchsorted(bounds, first, side="right") - 1
+        return _ranges(table["row"].to_numpy()[text], table["first"].to_numpy()[text] + first - bounds[text], window)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

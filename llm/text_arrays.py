@@ -99,9 +99,11 @@ _POWERS: dict[int, np.ndarray] = {}
 
 
 def _cached_powers(base: int, count: int) -> np.ndarray:
+    if count > CHUNK_BYTES + 1:  # a text longer than a chunk: nothing of that size stays in memory
+        return powers(base, count)
     have = _POWERS.get(base)
     if have is None or len(have) < count:
-        have = _POWERS[base] = powers(base, max(count, CHUNK_BYTES + 1))
+        have = _POWERS[base] = powers(base, CHUNK_BYTES + 1)
     return have[:count]
 
 
