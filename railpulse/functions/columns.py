@@ -24,3 +24,12 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def blank_to_empty(text: Column) -> Column:
     """A null name reads as the empty string."""
     return F.coalesce(text, F.lit(""))
+
+
+LAST_SECOND = 253402300799  # of the year 9999, the last one that dates are written for
+
+
+def known_epoch(seconds: Column) -> Column:
+    """Epoch seconds as they are, or null when they lie before 1970 or past the year 9999: a feed that
+    reports milliseconds or nonsense has no known time, and stops no job."""
+    return F.when(seconds.between(0, LAST_SECOND), seconds)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.functions.columns import observation_id
+from railpulse.functions.columns import known_epoch, observation_id
 
 POLL_COLUMNS = ["path", "feed", "event_time", "modification_time"]
 
@@ -85,7 +85,7 @@ def valid_stop_updates(kept: DataFrame, stops: DataFrame) -> DataFrame:
         *[c for c in exploded.columns if c != "stop"],
         F.col("stop.stop_id").alias("stop_id"),
         F.col("stop.arrival.delay").cast("long").alias("delay"),
-        F.col("stop.arrival.time").alias("arrival_epoch"),
+        known_epoch(F.col("stop.arrival.time")).alias("arrival_epoch"),
     )
     dim = stops.select("stop_id", "stop_name")
     return flat.join(dim, "stop_id", "inner").withColumn(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railpulse.functions.columns import seconds_between
+from railpulse.functions.columns import known_epoch, seconds_between
 from railpulse.functions.trip_update_json import trip_update_to_json
 from railpulse.operators import feed as feed_ops
 from railpulse.sources import dimensions
@@ -331,9 +331,10 @@ def feed_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_header_lag_of(decoded: DataFrame) -> DataFrame:
     """Per feed and hour: seconds between the header timestamp and the poll time."""
-    polls = good_polls(decoded).where(F.col("header_timestamp").isNotNull()).select(
+    reported = known_epoch(F.col("header_timestamp"))
+    polls = good_polls(decoded).where(reported.isNotNull()).select(
         "feed", F.date_trunc("hour", "event_time").alias("hour"),
-        ((F.unix_millis("event_time") - F.col("header_timestamp") * 1000) / 1000.0).alias("lag"))
+        ((F.unix_millis("event_time") - reported * 1000) / 1000.0).alias("lag"))
     return polls.groupBy("feed", "hour").agg(
         F.count("*").alias("polls"), F.avg("lag").alias("mean_lag_s"),
         F.max("lag").cast("double").alias("max_lag_s"))

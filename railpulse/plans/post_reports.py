@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railpulse.config import shared_dir
 from railpulse.operators import rules as R
 from railpulse.operators import windows as win
 from railpulse.sources import topics
 from railpulse.sources.tables import read_table
+from railpulse.streaming import rule_routing
 
 
 def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +170,18 @@ def complaints_vs_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.coalesce("records", F.lit(0)).alias("records"), "mean_delay")
 
 
+def post_rule_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with each registered rule that it matched when it came in: the archive streamed past
+    the rules table."""
+    archive = read_table(spark, data_dir, "post_archive")
+    # The trailing pattern lets the file source take a single file as well as a folder.
+    posts = spark.readStream.schema(archive.schema).parquet(f"{data_dir.rstrip('/')}/post_archive.parquet*")
+    table, checkpoint = shared_dir(spark, "routed-posts"), shared_dir(spark, "routing-checkpoint")
+    rule_routing.start_rule_routing(posts, lambda: read_table(spark, data_dir, "post_rules"), table, checkpoint,
+                                    trigger={"availableNow": True}).awaitTermination()
+    return rule_routing.routed_posts(spark, table)
+
+
 def distinct_posters_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Per hour: exact distinct posts and approximate distinct authors (HLL sketch)."""
     archive = read_table(spark, data_dir, "post_archive").where(F.col("created_at").isNotNull())

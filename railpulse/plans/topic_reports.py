@@ -7,6 +7,8 @@ Each job takes ``(spark, data_dir)`` with the Parquet tables ``delay_topic`` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +83,11 @@ def delay_topic_to_line_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_delays_of(delay_envelope(spark, data_dir))
 
 
+def line_delay_replay_from_time(spark: SparkSession, data_dir: str, from_time: dt.datetime = dt.datetime(2024, 3, 5, 12)) -> DataFrame:
+    """The line-delay table rebuilt from a chosen time (UTC) on, as after an outage."""
+    return line_delays_of(topics.records_from(delay_envelope(spark, data_dir), from_time.replace(tzinfo=dt.timezone.utc)))
+
+
 def late_data_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line and window: records accepted and records refused by the grace rule."""
     windowed = windowed_records(delay_envelope(spark, data_dir))

@@ -9,6 +9,8 @@ the wrong JSON type reads as null without losing the record's other fields.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -42,6 +44,20 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = Tru
         .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
 
 
+def records_from(envelope: DataFrame, time: dt.datetime) -> DataFrame:
+    """Records from a chosen time on: each partition from its first offset with a timestamp at or after
+    ``time``.  Later offsets count whatever their timestamps; a partition without such an offset gives none.
+
+    The first offsets, one for each partition, become filters of the scan, so files and row groups that
+    end before them are not read.
+    """
+    firsts = envelope.where(F.col("timestamp") >= F.lit(time)).groupBy("topic", "partition").agg(F.min("offset").alias("first")).collect()
+    wanted = F.lit(False)
+    for row in firsts:
+        wanted = wanted | ((F.col("topic") == row.topic) & (F.col("partition") == row.partition) & (F.col("offset") >= row.first))
+    return envelope.where(wanted)
+
+
 def distinct_records(envelope: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): a record's position names it, so archive
     repeats at one position are exact copies and collapse as whole rows.  Grouping on
