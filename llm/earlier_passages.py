@@ -87,12 +87,15 @@ def parts(column: pa.Array, overlap: int, max_bytes: int = PART_BYTES) -> Iterat
 def key_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """64-bit hash of every run of ``size`` bytes."""
     count = len(data) - size + 1
-    eight = np.zeros(len(data) - 7, dtype=np.uint64)
-    for shift in range(8):
-        eight |= data[shift:len(data) - 7 + shift].astype(np.uint64) << np.uint64(8 * shift)
-    total = np.zeros(count, dtype=np.uint64)
-    for at in range(0, size, 8):
-        total += mix(eight[at:at + count] ^ BYTE_CODES[at]) * BYTE_CODES[at + 1]
+    eight = np.empty(len(data) - 7, dtype=np.uint64)  # the eight bytes from each place on, as a number
+    for shift in range(min(8, len(eight))):
+        whole = (len(data) - shift) // 8
+        eight[shift::8] = np.frombuffer(data[shift:shift + 8 * whole].tobytes(), dtype=np.uint64)
+    eight *= BYTE_CODES[0]
+    eight ^= eight >> np.uint64(31)
+    total = eight[:count] * BYTE_CODES[1]
+    for at in range(8, size, 8):
+        total += eight[at:at + count] * BYTE_CODES[at]
     return mix(total)
 
 
