@@ -16,6 +16,9 @@ only makes the partial aggregate work harder.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,6 +153,28 @@ def change_log(windowed: DataFrame, order: list[str], time: str = "event_time")
     )
 
 
+def sliced_change_log(windowed: DataFrame, ties: list[str], time: str = "event_time", slice_seconds: int = 60) -> DataFrame:
+    """The change log of rows that arrive in the order of ``time``, then ``ties``, without one task
+    ordering a whole window.
+
+    A distributed prefix sum: each window is cut into slices of time, the slices' totals are added up
+    in order (a few dozen rows a window), and running values start from the total before their slice.
+    """
+    place = ["headsign", "window_start", "_slice"]
+    sliced = windowed.withColumn("_slice", time_slice(time, f"{slice_seconds} seconds"))
+    before = Window.partitionBy("headsign", "window_start").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sliced.groupBy(*place).agg(F.count("*").alias("_rows"), F.sum("delay").alias("_sum"), F.count("delay").alias("_delays")).select(
+        *place, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_before") for name in ("_rows", "_sum", "_delays")])
+    order = Window.partitionBy(*place).orderBy(time, *ties)
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.col("_sum_before") + F.coalesce(F.sum("delay").over(running), F.lit(0))
+    delays = F.col("_delays_before") + F.count("delay").over(running)
+    keys = [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in place]
+    met = sliced.alias("a").join(earlier.alias("b"), reduce(and_, keys)).select("a.*", "_rows_before", "_sum_before", "_delays_before")
+    return met.select("headsign", "window_start", (F.col("_rows_before") + F.row_number().over(order)).cast("long").alias("version"),
+                      F.try_divide(total, delays).cast("double").alias("delay"), "window_end", F.col(time).alias("window_emit"))
+
+
 def current_state(changes: DataFrame, keys: list[str] | None = None,
                   version: str = "batch_id") -> DataFrame:
     """Read an appended change table back as the current table: per key, the row of the

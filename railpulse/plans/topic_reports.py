@@ -111,7 +111,7 @@ def window_retention(spark: SparkSession, data_dir: str, retention_seconds: int
 def emit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version each window's row takes as accepted records arrive."""
     accepted = windowed_records(delay_envelope(spark, data_dir)).where("accepted")
-    return win.change_log(accepted, ["event_time", "partition", "offset"])
+    return win.sliced_change_log(accepted, ["partition", "offset"])
 
 
 def line_delay_current_state_of(changes: DataFrame) -> DataFrame:

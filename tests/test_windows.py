@@ -125,3 +125,13 @@ def test_retention_and_closed_windows(spark):
     assert kept == {r[1] for r in rows if r[1] > newest - dt.timedelta(days=1)}
     closed = {r.window_start for r in win.closed_windows(table, F.lit(newest)).collect()}
     assert closed == {r[1] for r in rows if r[2] + dt.timedelta(minutes=30) <= newest}
+
+
+def test_sliced_change_log_equals_running_values_over_whole_windows(spark):
+    rng = random.Random(4)
+    start = dt.datetime(2024, 3, 4, 8)
+    rows = [(rng.choice(["Hot", "Hot", "Hot", "Cold", None]), rng.choice([None, *range(-50, 900)]), start + dt.timedelta(seconds=rng.randint(0, 900)),
+             i, start, start + dt.timedelta(hours=1)) for i in range(700)]
+    df = spark.createDataFrame(rows, "headsign string, delay long, event_time timestamp, offset long, window_start timestamp, window_end timestamp")
+    want = sorted(map(tuple, win.change_log(df, ["event_time", "offset"]).collect()), key=str)
+    assert sorted(map(tuple, win.sliced_change_log(df, ["offset"]).collect()), key=str) == want
