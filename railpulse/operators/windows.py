@@ -176,11 +176,11 @@ def sliced_change_log(windowed: DataFrame, ties: list[str], time: str = "event_t
 
 
 def current_state(changes: DataFrame, keys: list[str] | None = None,
-                  version: str = "batch_id") -> DataFrame:
+                  version: str = "batch_id", keep_version: bool = False) -> DataFrame:
     """Read an appended change table back as the current table: per key, the row of the
     highest ``version`` (a batch writes at most one row per key)."""
     keys = keys or ["headsign", "window_start"]
-    payload = [c for c in changes.columns if c not in keys and c != version]
+    payload = [c for c in changes.columns if c not in keys and (keep_version or c != version)]
     picked = F.max_by(F.struct(*[F.col(c) for c in payload]), F.col(version)).alias("_row")
     return changes.groupBy(*keys).agg(picked).select(
         *keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
