@@ -100,20 +100,27 @@ def key_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def stretches(part: Part, settings: EarlierSettings) -> Stretches:
-    counts = np.maximum(np.diff(part.offsets) - settings.length + 1, 0)
-    text = np.repeat(np.arange(len(counts)), counts)
-    if not len(text):
-        return Stretches(np.empty(0, np.uint64), text, text, text)
-    begin = np.arange(len(text)) + (part.offsets[:-1] - np.cumsum(counts) + counts)[text]
+    long = np.flatnonzero(np.diff(part.offsets) >= settings.length)
+    if not len(long):
+        return Stretches(np.empty(0, np.uint64), long, long, long)
     hashes = key_hashes(part.data, settings.key)
     least = ((hashes >> PLACE_BITS) << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
     choices, span = settings.length - settings.key + 1, 1
     while 2 * span <= choices:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
-    place = np.minimum(least[begin], least[begin + choices - span]) & np.uint64((1 << 28) - 1)
-    new = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]) | (text[1:] != text[:-1]))))
-    return Stretches(hashes[place[new].astype(np.int64)], text[new], begin[new], begin[np.append(new[1:], len(begin)) - 1])
+    count = len(part.data) - settings.length + 1
+    chosen = np.minimum(least[:count], least[choices - span:choices - span + count])
+    new = np.ones(count, dtype=bool)
+    new[1:] = chosen[1:] != chosen[:-1]
+    new[part.offsets[long]] = True
+    first = np.flatnonzero(new)
+    text = long[np.searchsorted(part.offsets[long], first, side="right") - 1]
+    final = part.offsets[text + 1] - settings.length  # the last string of the text; those after it cross its end
+    last = np.minimum(np.append(first[1:], count) - 1, final)
+    inside = (first >= part.offsets[text]) & (first <= final)
+    first, place = first[inside], (chosen[first[inside]] & np.uint64((1 << 28) - 1)).astype(np.int64)
+    return Stretches(hashes[place], text[inside], first, last[inside])
 
 
 class SuffixLevels:
