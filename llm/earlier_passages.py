@@ -12,7 +12,8 @@ the same document) is removed; its first occurrence stays.  Matches never cross
    scanned against the levels already there, and what is new in it becomes a level of its own; levels of
    about equal size merge.  Strings found in a level, or earlier in the batch, are removed.
 
-Copies of a stretch within one chunk of text collapse before they are dealt out.  A key with very many
+Whole copies of earlier documents are told by a 128-bit hash and leave first.  Copies of a stretch within
+one chunk of text collapse before they are dealt out.  A key with very many
 stretches is lengthened to the whole string, which spreads it over tasks.  The index holds one key's new
 strings at a time.
 
@@ -227,6 +228,14 @@ def without_earlier(docs: DataFrame, settings: EarlierSettings = EarlierSettings
     sites = stored(keys.join(repeated, "key").groupBy("row").agg(
         F.collect_set(F.when(~common, F.col("key"))).alias("keys"), F.collect_set(F.when(common, F.col("key"))).alias("common_keys")), "repeated-keys")
 
+    # Documents with the whole text of an earlier one go as a whole, and need no look at their strings.
+    same_text = [F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high")]
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "row")
+    named = texts.select(*same_text, place.alias("place"), F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= length)
+    firsts = named.groupBy("low", "high").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = stored(named.join(firsts, ["low", "high"]).where(~F.col("place").eqNullSafe(F.col("first"))).select("place.row", "end").distinct(), "later-copies")
+    sites = sites.join(later, "row", "left_anti")
+
     # Rows that repeat id and text are numbered; the numbers above 1 are copies as a whole.
     numbered = texts.withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row")))
 
@@ -272,6 +281,7 @@ def without_earlier(docs: DataFrame, settings: EarlierSettings = EarlierSettings
             .mapInArrow(cut, f"key long, id {id_type}, row long, start long, end long, text binary"))
     ranges = (held.repartition("key").sortWithinPartitions("key", F.col("id").asc_nulls_last(), "row", "start")
               .mapInArrow(scan, "row long, start long, end long"))
+    ranges = ranges.unionByName(later.select("row", F.lit(0).cast("long").alias("start"), "end"))
     ranges = ranges.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
