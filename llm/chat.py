@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from llm.running_sums import computed_once, running_sums
+
 PART = "<|+|>"
 END = "<|end|>"
 LEARNED_ROLE = "assistant"
@@ -47,15 +49,14 @@ def format_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
     formatted = F.concat(F.array_join(F.transform("_parts", lambda p: F.concat(p["mark"], p["text"])), ""), F.lit(END))
     lengths = F.transform("_parts", lambda p: F.struct(F.length(p["mark"]).alias("mark"),
                                                        F.length(p["text"]).alias("text"), p["learned"].alias("learned")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
 
-    def add(state: Column, p: Column) -> Column:
-        span = F.array(F.struct((state["at"] + p["mark"]).alias("start"), p["text"].alias("length")))
-        return F.struct((state["at"] + p["mark"] + p["text"]).alias("at"),
-                        F.when(p["learned"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def learned_spans(sizes: Column) -> Column:
+        ends = running_sums(F.transform(sizes, lambda p: p["mark"] + p["text"]))
+        return F.array_compact(F.zip_with(sizes, ends, lambda p, end: F.when(
+            p["learned"], F.struct((end - p["text"]).alias("start"), p["text"].alias("length")))))
 
     return parts.select(F.col(id_column), formatted.alias("formatted"),
-                        F.aggregate(lengths, start, add, lambda state: state["spans"]).alias("loss_spans"))
+                        computed_once(lengths, learned_spans).alias("loss_spans"))
 
 
 def parse_conversations(formatted: DataFrame, id_column: str = "conv_id") -> DataFrame:

@@ -13,6 +13,9 @@ document or any other.  In a suffix tree over all texts these are the inner node
 3. A prefix with more stretches than fit is lengthened to the whole window.  At that depth there is no
    subtree left to grow: a node repeats when it has two leaves, and Spark counts them.
 
+Texts that occur more than once, told by a 128-bit hash, go as a whole; one of each stays in the search
+for the sake of other texts.
+
 Words are runs of characters other than white space, taken as they are.  Null and empty texts have
 none.  Rows repeated in the input repeat each other's passages.
 """
@@ -118,11 +121,15 @@ def without_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings
                     pa.array(span_hashes(found.hash, at, at + settings.prefix).view(np.int64)),
                     batch.column(2).take(pa.array(text + chunk.first)), pa.array(at - found.first[text])], names=["prefix", "row", "at"])
 
-    prefixes = stored(texts.mapInArrow(find_prefixes, "prefix long, row long, at long"), "prefixes")
+    named = texts.select("row", F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high")).where("text is not null")
+    repeats = named.groupBy("low", "high").agg(F.min("row").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copied = stored(named.join(repeats, ["low", "high"]).select("row", (F.col("row") != F.col("first")).alias("spare")).distinct(), "copied-texts")
+    prefixes = stored(texts.mapInArrow(find_prefixes, "prefix long, row long, at long")
+                      .join(copied.where("spare"), "row", "left_anti").select("prefix", "row", "at"), "prefixes")
     counts = prefixes.groupBy("prefix").count().where("count > 1")
     common = F.col("count") > settings.prefix_stretches
     sites = stored(prefixes.join(counts, "prefix").groupBy("row").agg(
-        F.collect_list(F.when(~common, F.col("at"))).alias("short"), F.collect_list(F.when(common, F.col("at"))).alias("long")), "sites")
+        F.collect_set(F.when(~common, F.col("at"))).alias("short"), F.collect_set(F.when(common, F.col("at"))).alias("long")), "sites")
     held = sites.agg(F.sum(F.size("short")), F.sum(F.size("long"))).first()
 
     def cut(batch: pa.RecordBatch, places: int) -> Iterator[tuple[Chunk, Words, np.ndarray, np.ndarray, Stretches]]:
@@ -173,6 +180,8 @@ def without_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings
             for text, starts, ends in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 own = (text or b"").split()  # bytes split at the same white space as everywhere here
                 counts.append(len(own))
+                if None in (ends or ()):  # the whole text occurs again
+                    starts, ends = [0], [len(own) if len(own) >= window else 0]
                 at, left = 0, []
                 for start, end in sorted(zip(starts or (), ends or ())):
                     left += own[at:start]
@@ -191,6 +200,7 @@ def without_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings
         leaves = sited.mapInArrow(cut_windows, "path long, row long, start long")
         paths = leaves.groupBy("path").count().where("count > 1")
         ranges = ranges.union(leaves.join(paths, "path").select("row", "start", (F.col("start") + window).alias("end")))
+    ranges = ranges.union(copied.select("row", F.lit(0).cast("long"), F.lit(None).cast("long")))
     covered = ranges.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return (texts.join(covered, "row", "left").select("id", "text", "ranges.start", "ranges.end")
             .mapInArrow(keep, f"id {id_type}, n_words long, n_removed long, text string").withColumnRenamed("id", id_column))

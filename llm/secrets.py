@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from llm.running_sums import computed_once, running_sums
+
 MAX_EXPANSIONS = 64  # strings followed in parallel while deriving trigrams; more only weaken the query
 
 
@@ -116,21 +118,21 @@ def candidates(docs: DataFrame, rules: tuple[SecretRule, ...], id_column: str, t
 
 
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
-    """Spans of a rule's matches: the texts between matches and the matches, added up in turn."""
+    """Spans of a rule's matches, placed by the lengths of the matches and the texts between them."""
     pattern = F.lit(rule.pattern)
-    found = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"),
-                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
-    empty = F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("spans")
-
-    def add(state: Column, item: Column) -> Column:
-        start = state["at"] + F.length(item["before"])
-        end = start + F.coalesce(F.length(item["match"]), F.lit(0))
-        counts = F.coalesce(F.length(item["part"]) >= rule.min_length, F.lit(False))
-        span = F.array(F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(counts, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    return F.aggregate(found, F.struct(*empty), add, lambda state: state["spans"])
+    found = F.zip_with(F.split(text, rule.pattern, -1), F.arrays_zip(
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part")),
+        lambda before, m: F.struct(F.length(before).alias("before"), F.coalesce(F.length(m["match"]), F.lit(0)).alias("length"),
+                                   F.coalesce(F.length(m["part"]) >= rule.min_length, F.lit(False)).alias("counts")))
+
+    def placed(matches: Column) -> Column:
+        ends = running_sums(F.transform(matches, lambda m: m["before"] + m["length"]))
+        spans = F.zip_with(matches, ends, lambda m, end: F.when(m["counts"], F.struct(
+            (end - m["length"]).alias("start"), F.lit(order).alias("kind"), end.alias("end"))))
+        return F.array_compact(spans)
+
+    return computed_once(found, placed)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = DEFAULT_RULES,
