@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railpulse.config import shared_dir
 from railpulse.operators import windows as win
 from railpulse.plans import feed_reports as fr
 
@@ -67,6 +68,48 @@ def write_backfill(line_delays: DataFrame, path: str) -> None:
         .partitionBy("window_date").parquet(path)
 
 
+def incomplete_windows(obs: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Windows that missed observations because their poll file landed too late: the delay as published
+    and with all observations, and how many were missed."""
+    files = snaps.where(~F.col("is_retry")).select("modification_time", "event_time")
+    cutoffs = win.arrival_cutoffs(files, "modification_time", "event_time")
+    polls = win.delay_totals(obs.where(F.col("headsign").isNotNull()), "headsign", "event_time", "modification_time")
+    late = ~F.col("accepted")
+
+    def mean(*, of_all: bool) -> F.Column:
+        total, count = (F.sum(c if of_all else F.when(~late, F.col(c))) for c in ("delay_sum", "delays"))
+        return F.try_divide(total, count).cast("double")
+
+    windows = win.with_grace(polls, cutoffs, "modification_time").groupBy("headsign", "window_start", "window_end").agg(
+        mean(of_all=False).alias("published_delay"), mean(of_all=True).alias("delay"),
+        F.coalesce(F.sum(F.when(late, F.col("observations"))), F.lit(0)).alias("missed"),
+        F.sum("observations").alias("observations"), F.max("event_time").alias("window_emit"))
+    return windows.where("missed > 0")
+
+
+def restate_line_delays(windows: DataFrame, path: str) -> None:
+    """Replace the given windows (see ``incomplete_windows``) in a table written by ``write_backfill``.
+
+    Only the dates of these windows are read and written anew, so a second run changes nothing.
+    """
+    stored = windows.sparkSession.read.parquet(path)
+    dates = windows.select(F.to_date("window_start").alias("window_date")).distinct()
+    kept = stored.join(dates, "window_date", "left_semi").join(windows, ["headsign", "window_start"], "left_anti")
+    restated = windows.select("headsign", F.array("headsign").alias("headsign_col"), "delay", "window_start", "window_end", "window_emit")
+    write_backfill(kept.select(restated.columns).unionByName(restated), path)
+
+
+def line_delay_restatements(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Correct the published line delays in ``table`` once late poll files have landed, and list the
+    windows whose figures were incomplete."""
+    obs = _archive_observations(spark, data_dir, "last_stop")
+    listed = shared_dir(spark, "restated-windows")
+    incomplete_windows(obs, fr.snapshots(spark, data_dir).drop("content")).write.parquet(listed)
+    windows = spark.read.parquet(listed)
+    restate_line_delays(windows, table)
+    return windows.select("headsign", "window_start", "window_end", "published_delay", "delay", "missed", "observations")
+
+
 def line_delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed average delay per route (the trip's current route_id) at the last-stop grain."""
     obs = _archive_observations(spark, data_dir, "last_stop")
