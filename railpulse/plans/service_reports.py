@@ -1,5 +1,5 @@
-"""How well the service ran: predictions against outcomes, delay gained between stops, scheduled
-trips that ran, and rider complaints beside the delay at each station.
+"""How well the service ran: predictions against outcomes, delay gained between stops, missed
+connections, scheduled trips that ran, and rider complaints beside the delay at each station.
 
 Each job takes ``(spark, data_dir)``; the ``*_of`` variants take DataFrames.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railpulse.config import shared_dir
 from railpulse.operators import feed as feed_ops
 from railpulse.operators import rules as R
 from railpulse.plans import feed_reports as fr
@@ -67,6 +68,62 @@ def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_delay_gain_of(fr.final_stop_delays(spark, data_dir))
 
 
+# ---- connections --------------------------------------------------------------------------
+
+def station_arrivals_of(final: DataFrame, stops: DataFrame, trips: DataFrame) -> DataFrame:
+    """Last reported arrivals at the platforms of stations, with the time each was ``due`` and the times
+    when its train was due at the first and at the last of its stations (all in epoch seconds)."""
+    platforms = stops.where(F.trim("parent_station") != "").select("stop_id", F.col("parent_station").alias("station_id"))
+    arrived = F.unix_seconds("arrival_time")
+    train = Window.partitionBy("trip_id", "start_date")
+    return final.where(F.col("arrival_time").isNotNull()).join(platforms, "stop_id").join(trips.select("trip_id", "route_id"), "trip_id").select(
+        "station_id", "trip_id", "start_date", "stop_id", "headsign", "route_id", arrived.alias("arrived"),
+        (arrived - F.col("delay")).alias("due")).select(
+        "*", F.min("due").over(train).alias("first_due"), F.max("due").over(train).alias("last_due"))
+
+
+def missed_connections_of(arrivals: DataFrame, least_minutes: int = 2, most_minutes: int = 15, change_minutes: int = 2) -> DataFrame:
+    """Planned connections per station and pair of lines, and how many of them broke.
+
+    A rider who arrives at a station plans to go on with the next train of another line and route that is
+    due ``least_minutes`` to ``most_minutes`` later.  The connection is missed when that train came less
+    than ``change_minutes`` after the rider's.  Nobody arrives with a train that starts at the station or
+    goes on with one that ends there.  Trains meet by station and slice of time, so a busy station is as
+    many keys as it has slices.
+    """
+    least, most = least_minutes * 60, most_minutes * 60
+
+    def slice_of(due: F.Column) -> F.Column:
+        return F.floor(due / most)
+
+    riders = arrivals.where("first_due < due").select(
+        "station_id", "trip_id", "start_date", "stop_id", "headsign", "route_id", "arrived", "due",
+        F.explode(F.sequence(slice_of(F.col("due") + least), slice_of(F.col("due") + most))).alias("slice"))
+    onward = arrivals.where("last_due > due").select(
+        "station_id", slice_of(F.col("due")).alias("slice"), F.col("headsign").alias("to_headsign"), F.col("route_id").alias("to_route"),
+        F.struct("due", "trip_id", "start_date", "stop_id", "arrived").alias("next"))
+    possible = riders.join(onward, ["station_id", "slice"]).where(
+        (F.col("to_headsign") != F.col("headsign")) & ~F.col("to_route").eqNullSafe(F.col("route_id"))
+        & (F.col("next.due") - F.col("due")).between(least, most))
+    planned = possible.groupBy("station_id", "trip_id", "start_date", "stop_id", "headsign", "arrived", "to_headsign").agg(
+        F.min("next").alias("next"))
+    missed = F.col("next.arrived") - F.col("arrived") < change_minutes * 60
+    return planned.groupBy("station_id", F.col("headsign").alias("from_headsign"), "to_headsign").agg(
+        F.count("*").alias("connections"), F.count_if(missed).alias("missed")).withColumn(
+        "missed_share", F.col("missed") / F.col("connections"))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where riders miss their planned change of trains because a train ran late.
+
+    Arrivals are written once, as both sides of the connection read them.
+    """
+    arrivals = station_arrivals_of(fr.final_stop_delays(spark, data_dir), fr.stops_current(spark, data_dir), fr.trips_current(spark, data_dir))
+    path = shared_dir(spark, "station-arrivals")
+    arrivals.write.parquet(path)
+    return missed_connections_of(spark.read.schema(arrivals.schema).parquet(path))
+
+
 # ---- scheduled trips ----------------------------------------------------------------------
 
 def _last_reports(decoded: DataFrame) -> DataFrame:
