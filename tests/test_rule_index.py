@@ -9,7 +9,7 @@ import re
 import pytest
 import regex
 
-from railpulse.operators.rule_index import index_rules, route_posts
+from railpulse.operators.rule_index import filed_rules, index_rules, route_posts
 from railpulse.plans import post_reports
 
 RULES = "rule_id long, value string, added_at timestamp, deleted_at timestamp"
@@ -46,6 +46,14 @@ def test_many_rules_equal_testing_each(spark):
     assert route_posts(spark.createDataFrame(posts, "id long, text string, received_at timestamp"), none).count() == 0
 
 
+def test_posts_meet_few_rules_that_share_a_term(spark):
+    start = dt.datetime(2024, 3, 4)
+    rules = [(30 * i + j, f"place{i} event{j} late", start, None) for i in range(30) for j in range(30)]
+    posts = [(i, [f"place{i}", "late", "again", "event7"] if i == 3 else [f"place{i}", "late", "again"]) for i in range(30)]
+    met = filed_rules(spark.createDataFrame(posts, "id long, _tokens array<string>"), index_rules(spark.createDataFrame(rules, RULES)))
+    assert [(r.id, r.rule_id) for r in met.collect()] == [(3, 97)]
+
+
 @pytest.mark.parametrize("name", ["sf0.001"])
 def test_streamed_archive(spark, data_root, name):
     read = lambda table: spark.read.parquet(f"{data_root}/{name}/{table}.parquet")
