@@ -1,8 +1,8 @@
 """Phrases of two to four words that occur together more often than their parts would suggest.
 
 Every run of one to four words gets a 64-bit Rabin-Karp fingerprint, computed for whole chunks of text
-at once from prefix sums of a polynomial.  Spark adds up the fingerprints' counts; only those that are
-frequent are followed back to the text:
+at once from prefix sums of a polynomial.  Spark adds up the fingerprints' counts, which travel as sorted
+arrays, a few bytes a run; only those that are frequent are followed back to the text:
 
 1. Words are counted first, then pairs of frequent words, then runs of three and four whose pairs are
    all frequent, since no run is more frequent than its parts.  What is frequent so far is known to the
@@ -40,6 +40,8 @@ IN_WORD[[*b" \t"]] = False
 
 FILTER_BITS = 26  # the bitmap of frequent fingerprints takes 8 MB
 BLOCK_BITS = 15  # of the bitmap that one row of its table holds
+REST_BITS = 32  # of a fingerprint that are counted apart within a block; the bits after them are dropped
+RUNS_HELD = 1 << 21  # counts that a task gathers before it passes them on
 UNKNOWN = "und"
 
 
@@ -97,6 +99,33 @@ def chunk_runs(chunk: Chunk, languages: np.ndarray, sizes: tuple[int, ...], freq
     return found, [_runs(found, piece, language, size, candidate if size > 1 else everything) for size in sizes]
 
 
+def _summed(value: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, with the sum of their counts."""
+    order = np.argsort(value, kind="stable")
+    value = value[order]
+    first = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1])))
+    return value[first], np.add.reduceat(count[order], first)
+
+
+def counts_by_block(prints: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+    """Counted fingerprints as one row for each ``block`` of the bitmap: the ``rest`` of each, and its ``count``."""
+    value, count = _summed(np.concatenate(prints) >> np.uint64(64 - FILTER_BITS + BLOCK_BITS - REST_BITS), np.concatenate(counts))
+    block, first = np.unique((value >> np.uint64(REST_BITS)).astype(np.int32), return_index=True)
+    offsets = pa.array(np.append(first, len(value)).astype(np.int32))
+    return pa.RecordBatch.from_arrays([
+        pa.array(block), pa.ListArray.from_arrays(offsets, pa.array(value.astype(np.uint32).view(np.int32))),
+        pa.ListArray.from_arrays(offsets, pa.array(count.astype(np.int32)))], names=["block", "rest", "count"])
+
+
+def frequent_bits(block: pa.Table, min_count: int) -> pa.Table:
+    """The part of the bitmap that one block's fingerprints set, from all its rows."""
+    rest, count = (np.concatenate([part.flatten().to_numpy() for part in block.column(name).chunks]) for name in ("rest", "count"))
+    value, total = _summed(rest.view(np.uint32), count.astype(np.int64))
+    bits = np.zeros(1 << BLOCK_BITS, dtype=bool)
+    bits[value[total >= min_count] >> np.uint32(REST_BITS - BLOCK_BITS)] = True
+    return pa.table({"block": block.column("block")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+
 def phrase_texts(chunk: Chunk, found: Words, begin: np.ndarray, size: int) -> pa.Array:
     """The runs of ``size`` words from ``begin``, lower-cased and with one space between words."""
     each = (begin[:, None] + np.arange(size)).ravel()
@@ -134,21 +163,24 @@ def frequent_phrases(docs: DataFrame, settings: CollocationSettings = Collocatio
     def count_runs(*sizes: int) -> None:
         """Add the bitmap of the frequent runs of these sizes to ``frequent``."""
 
-        def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = bitmaps()
+            held: list[tuple[np.ndarray, np.ndarray]] = []
             for _, languages, chunk in text_chunks(batches):
-                for runs in chunk_runs(chunk, languages, sizes, known)[1]:
-                    value, count = np.unique(runs.print, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(count)], names=["print", "count"])
-
-        counted = texts.mapInArrow(prints, "print long, count long").groupBy("print").agg(F.sum("count").alias("count"))
-        bit = F.shiftrightunsigned("print", 64 - FILTER_BITS)
-        blocks = (counted.where(F.col("count") >= settings.min_count)
-                  .groupBy(F.shiftright(bit, BLOCK_BITS).alias("block"))
-                  .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))).alias("bits")))
+                held += [np.unique(runs.print, return_counts=True) for runs in chunk_runs(chunk, languages, sizes, known)[1] if len(runs.print)]
+                if sum(len(value) for value, _ in held) >= RUNS_HELD:
+                    yield counts_by_block(*zip(*held))
+                    held = []
+            if held:
+                yield counts_by_block(*zip(*held))
+
+        def bits(block: pa.Table) -> pa.Table:
+            return frequent_bits(block, settings.min_count)
+
+        blocks = texts.mapInArrow(counts, "block int, rest array<int>, count array<int>").groupBy("block").applyInArrow(bits, "block int, bits binary")
         bitmap = np.zeros((1 << FILTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), dtype=np.uint8)
-        for block, bits in blocks.toLocalIterator():  # at most 8 MB in all
-            bitmap[block] = np.frombuffer(bits, dtype=np.uint8)
+        for row in blocks.collect():  # at most 8 MB in all
+            bitmap[row.block] = np.frombuffer(row.bits, dtype=np.uint8)
         frequent.append(spark.sparkContext.broadcast(bitmap.tobytes()))
 
     count_runs(1)

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from llm import collocations, text_arrays
@@ -62,3 +64,17 @@ def test_long_texts_are_cut_between_pieces():
     [chunk] = text_arrays.chunks(pa.array([text]))
     parts = [bytes(part.data).decode() for part in text_arrays.cut_after(chunk, collocations.BETWEEN_PIECES, 100)]
     assert "".join(parts) == text and all(part[-1] in ",\n" for part in parts[:-1]) and max(map(len, parts)) < 130
+
+
+def test_counts_travel_in_few_bytes():
+    rng = np.random.default_rng(3)
+    prints = rng.integers(0, 1 << 64, 300_000, dtype=np.uint64)
+    often = prints[:500]
+    tasks = [collocations.counts_by_block([part, often], [np.ones(len(part), dtype=np.int64), np.full(500, 2)]) for part in np.split(prints, 2)]
+    assert sum(task.nbytes for task in tasks) < 9 * len(prints)
+    table = pa.Table.from_batches(tasks)
+    found = set()
+    for block in range(1 << collocations.FILTER_BITS - collocations.BLOCK_BITS):
+        [bits] = collocations.frequent_bits(table.filter(pc.equal(table["block"], block)), 4)["bits"].to_pylist()
+        found |= {(block << collocations.BLOCK_BITS) + int(bit) for bit in np.flatnonzero(np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little"))}
+    assert found == {int(value) >> 64 - collocations.FILTER_BITS for value in often}
