@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from railpulse.operators import windows
+from railpulse.operators.runs import with_latest_before
 from railpulse.plans import incidents, line_delays
 
 NOON = datetime(2024, 3, 5, 12, tzinfo=timezone.utc)
@@ -45,6 +46,29 @@ def test_outages_equal_a_walk_over_the_polls(spark):
     assert sorted(utc, key=repr) == sorted(want, key=repr)
 
 
+def test_outages_read_each_poll_once(spark):
+    columns = "path string, feed string, event_time timestamp, decode_error boolean, digest string"
+    polls = [(f"p{i:03d}", "ab"[i % 2], at(i * 7200), i % 5 == 0, "xyy"[i % 3]) for i in range(60)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert incidents.feed_outages_of(spark.createDataFrame(polls, columns).mapInArrow(counted, columns)).count() > 0
+    assert read.value == len(polls)
+
+
+def test_latest_before_with_null_keys_and_equal_times(spark):
+    told = [(None, at(0), 1, "a"), (None, at(0), 2, None), (None, at(90000), 1, None), (None, at(90000), 2, "b"), (None, at(180000), 1, "c"),
+            ("k", at(0), 1, None), ("k", at(90000), 1, "d"), ("k", at(90000), 1, "d")]
+    table = spark.createDataFrame(told, "key string, time timestamp, place int, word string")
+    got = with_latest_before(table, ["key"], ["time", "place"], F.col("word"), "before").select("key", "word", "before")
+    assert rows(got) == sorted([(None, "a", None), (None, None, "a"), (None, None, "a"), (None, "b", "a"), (None, "c", "b"),
+                                ("k", None, None), ("k", "d", None), ("k", "d", "d")], key=repr)
+
+
 def test_disruptions(spark):
     day = 86400
     final = spark.createDataFrame([
