Pair riders with one next train of each line in missed_connections

Symptom: missed_connections paired every rider with every train of the next 15 minutes, so pairs and shuffle grew with the square of the trains at a station.
Evidence: ten times the polls gave 138 times the pairs (748 to 103,519); these were shuffled again by rider, the larger part of this step's shuffle.
Fix: a train takes only riders who are too late for the one before it on its line and route, and riders are grouped in the tasks where they met their trains.
Effect: at 1 GB of input CPU 564 -> 512 s, shuffle 0.41 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 2448 -> 1914 s, shuffle 3.94 -> 3.12 GB, spill 5.93 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 73 -> 88 s, peak JVM execution memory of a task 1017 -> 1017 MB; with hot keys, at 1 GB of input CPU 474 -> 450 s, shuffle 0.41 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -82,31 +82,44 @@ def station_arrivals_of(final: DataFrame, stops: DataFrame, trips: DataFrame) ->
         "*", F.min("due").over(train).alias("first_due"), F.max("due").over(train).alias("last_due"))
 
 
-def missed_connections_of(arrivals: DataFrame, least_minutes: int = 2, most_minutes: int = 15, change_minutes: int = 2) -> DataFrame:
-    """Planned connections per station and pair of lines, and how many of them broke.
-
-    A rider who arrives at a station plans to go on with the next train of another line and route that is
-    due ``least_minutes`` to ``most_minutes`` later.  The connection is missed when that train came less
-    than ``change_minutes`` after the rider's.  Nobody arrives with a train that starts at the station or
-    goes on with one that ends there.  Trains meet by station and slice of time, so a busy station is as
-    many keys as it has slices.
+def next_trains_of(arrivals: DataFrame, least_minutes: int = 2, most_minutes: int = 15) -> DataFrame:
+    """Every arrival with the ``next`` train of each other line and route that is due ``least_minutes`` to
+    ``most_minutes`` later at the station.
+
+    Nobody arrives with a train that starts at the station or goes on with one that ends there.  Trains meet
+    by station and slice of time, so a busy station is as many keys as it has slices.  A train takes only
+    riders who are too late for the one before it on its line and route, so pairs don't grow with the number
+    of trains that run in between.
     """
     least, most = least_minutes * 60, most_minutes * 60
+    place = ["station_id", "slice"]
 
     def slice_of(due: F.Column) -> F.Column:
         return F.floor(due / most)
 
     riders = arrivals.where("first_due < due").select(
-        "station_id", "trip_id", "start_date", "stop_id", "headsign", "route_id", "arrived", "due",
-        F.explode(F.sequence(slice_of(F.col("due") + least), slice_of(F.col("due") + most))).alias("slice"))
+        "station_id", slice_of(F.col("due")).alias("slice"), "trip_id", "start_date", "stop_id", "headsign", "route_id", "arrived", "due")
     onward = arrivals.where("last_due > due").select(
-        "station_id", slice_of(F.col("due")).alias("slice"), F.col("headsign").alias("to_headsign"), F.col("route_id").alias("to_route"),
-        F.struct("due", "trip_id", "start_date", "stop_id", "arrived").alias("next"))
-    possible = riders.join(onward, ["station_id", "slice"]).where(
+        "station_id", F.explode(F.sequence(slice_of(F.col("due") - most), slice_of(F.col("due") - least))).alias("slice"),
+        F.col("headsign").alias("to_headsign"), F.col("route_id").alias("to_route"),
+        F.struct("due", "trip_id", "start_date", "stop_id", "arrived").alias("next")).repartition(*place)
+    before = F.lag("next.due").over(Window.partitionBy(*place, "to_headsign", "to_route").orderBy("next"))
+    soonest, latest = F.col("due") + least, F.col("due") + most
+    return riders.join(onward.withColumn("due_before", before), place).where(
         (F.col("to_headsign") != F.col("headsign")) & ~F.col("to_route").eqNullSafe(F.col("route_id"))
-        & (F.col("next.due") - F.col("due")).between(least, most))
-    planned = possible.groupBy("station_id", "trip_id", "start_date", "stop_id", "headsign", "arrived", "to_headsign").agg(
-        F.min("next").alias("next"))
+        & F.col("next.due").between(soonest, latest) & (F.col("due_before").isNull() | (F.col("due_before") < soonest)))
+
+
+def missed_connections_of(arrivals: DataFrame, least_minutes: int = 2, most_minutes: int = 15, change_minutes: int = 2) -> DataFrame:
+    """Planned connections per station and pair of lines, and how many of them broke.
+
+    A rider who arrives at a station plans to go on with the next train of another line and route that is
+    due ``least_minutes`` to ``most_minutes`` later.  The connection is missed when that train came less
+    than ``change_minutes`` after the rider's.  The slice of time stays a key, so riders are grouped where
+    they met their trains.
+    """
+    planned = next_trains_of(arrivals, least_minutes, most_minutes).groupBy(
+        "station_id", "slice", "trip_id", "start_date", "stop_id", "headsign", "arrived", "to_headsign").agg(F.min("next").alias("next"))
     missed = F.col("next.arrived") - F.col("arrived") < change_minutes * 60
     return planned.groupBy("station_id", F.col("headsign").alias("from_headsign"), "to_headsign").agg(
         F.count("*").alias("connections"), F.count_if(missed).alias("missed")).withColumn(

@@ -52,5 +52,17 @@ def test_connections_equal_a_search_over_all_pairs(spark):
     assert len(want) > 6 and any(missed for _, missed, _ in want.values())
 
 
+def test_riders_meet_one_train_of_each_line_and_route(spark):
+    noon = int(NOON.timestamp())
+    trains = [("A", f"{line}{route}{minute:02d}", None, "a", line, route, noon + 60 * minute, noon + 60 * minute, 0, 2 * noon)
+              for line, route in (("East", "r"), ("East", None), ("West", "s")) for minute in range(60) for _ in range(2)]
+    rider = ("A", "t", "20240305", "a", "North", "q", noon, noon, 0, noon)  # its last station
+    arrivals = spark.createDataFrame([*((*train[:8], train[7], train[9]) for train in trains), rider],
+                                     "station_id string, trip_id string, start_date string, stop_id string, headsign string, "
+                                     "route_id string, arrived bigint, due bigint, first_due bigint, last_due bigint")
+    met = service_reports.next_trains_of(arrivals).select("to_headsign", "to_route", "next.trip_id").collect()
+    assert sorted(map(tuple, met), key=repr) == [("East", "r", "Eastr02"), ("East", None, "EastNone02"), ("West", "s", "Wests02")]
+
+
 def test_no_arrivals_give_no_connections(spark):
     assert connections(spark, [], [("a1", "A")], [("t", "r")]) == {}
