@@ -68,6 +68,23 @@ def test_poll_files_to_delay_table_over_several_runs(spark, small_dir, scratch_d
     assert bad == fr.decoded_archive(spark, small_dir).where("decode_error AND NOT is_retry").count()
 
 
+def test_a_batch_reads_its_poll_files_once(spark, small_dir, scratch_dir):
+    snaps, src = fr.snapshots(spark, small_dir), os.path.join(scratch_dir, "polls")
+    snaps.write.parquet(src)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    delay_stream.start_feed_delays(
+        spark.readStream.schema(snaps.schema).parquet(src).mapInArrow(counted, snaps.schema), fr.stops_dim(spark, small_dir),
+        fr.trips_dim(spark, small_dir), os.path.join(scratch_dir, "delays"), os.path.join(scratch_dir, "ckpt"),
+        trigger={"availableNow": True}).awaitTermination()
+    assert read.value == snaps.count()
+
+
 def test_post_upsert_stream_restarts_idempotently(spark, small_dir, scratch_dir):
     src = os.path.join(scratch_dir, "posts")
     archive = spark.read.parquet(os.path.join(small_dir, "post_archive.parquet"))
